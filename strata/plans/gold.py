@@ -255,7 +255,8 @@ class StarSchema:
         return self.customer_rows.groupBy(F.col("customer_id").alias("__cid")).agg(
             F.count(F.lit(1)).alias("__cm"))
 
-    def weighted_lines(self, *extra_keys, product_side: bool = True, customer_side: bool = True) -> DataFrame:
+    def weighted_lines(self, *extra_keys, product_side: bool = True, customer_side: bool = True,
+                       sales: DataFrame | None = None) -> DataFrame:
         """Order lines pre-aggregated per (product number, customer id, extra keys),
         weighted by the fan-out of the sides not joined later.
 
@@ -265,7 +266,7 @@ class StarSchema:
         before any join shuffle.
         """
         grain = ["sls_prd_key", "sls_cust_id", *extra_keys]
-        lines = self.sales.groupBy(*grain).agg(
+        lines = (self.sales if sales is None else sales).groupBy(*grain).agg(
             F.sum("sls_sales").alias("revenue"),
             F.sum(F.col("sls_quantity").cast("long")).alias("units"),
             F.sum("sls_price").alias("price_sum"),
