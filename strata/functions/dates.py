@@ -15,14 +15,18 @@ def int_to_date(col: Column | str) -> Column:
 
     NULL, 0, or a value whose decimal text (sign included) is not eight
     characters gives NULL; an impossible calendar date (30 February) gives NULL
-    instead of failing the load.
+    instead of failing the load. Computed with integer arithmetic rather than
+    text parsing; the conditions short-circuit, so ``make_date`` only sees
+    valid parts.
     """
-    c = as_col(col)
-    text = c.cast("string")
-    return F.when(
-        c.isNotNull() & (c != 0) & (F.length(text) == 8),
-        F.try_to_date(text, "yyyyMMdd"),
-    )
+    c = as_col(col).cast("int")
+    year = F.call_function("div", c, F.lit(10000))
+    month = F.pmod(F.call_function("div", c, F.lit(100)), F.lit(100))
+    day = F.pmod(c, F.lit(100))
+    # Positive eight-digit values only: exactly the integers whose text has eight characters.
+    parts_ok = (c >= 10000000) & (c <= 99999999) & (month >= 1) & (month <= 12) & (day >= 1)
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(parts_ok & (day <= month_end), F.make_date(year, month, day))
 
 
 def null_if_after(col: Column | str, as_of: dt.date | Column) -> Column:
