@@ -15,7 +15,7 @@ from strata.plans import queries
 from strata.plans import reports as R
 from strata.plans import silver as S
 from tests.compare import multiset_diff
-from tests.conftest import sf_dir
+from tests.conftest import duck_for, sf_dir
 
 # name -> (reference SQL, columns compared or None for all, direction the rows must be sorted in)
 CASES = {
@@ -98,11 +98,21 @@ def _check_sorted(pdf, spec):
         assert values[len(values) - len(present):] == present
 
 
+_DUCKS = {}
+
+
+def _duck(folder):
+    if folder not in _DUCKS:
+        _DUCKS[folder] = duck_for(sf_dir(folder))
+    return _DUCKS[folder]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference(spark, duck, name):
+def test_query_matches_reference(spark, name, folder):
     sql, columns, order = CASES[name]
-    got = getattr(queries, name)(spark, sf_dir("sf0.01")).toPandas()
-    want = duck.sql(sql).df()
+    got = getattr(queries, name)(spark, sf_dir(folder)).toPandas()
+    want = _duck(folder).sql(sql).df()
     if columns is None:
         columns = [c for c in got.columns if c != LOAD_TIME]
         assert columns == [c for c in want.columns if c != LOAD_TIME], (list(got.columns), list(want.columns))
