@@ -41,9 +41,14 @@ FACT_COLUMNS = (
 )
 
 
+# Upper bound on key-numbering buckets: keeps the bucket expression (a comparison
+# tree with one leaf per bucket) small enough for code generation.
+MAX_KEY_BUCKETS = 512
+
+
 def default_buckets(spark: SparkSession) -> int:
-    """Buckets for key numbering: the session's shuffle parallelism."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Buckets for key numbering: the session's shuffle parallelism, at most MAX_KEY_BUCKETS."""
+    return max(1, min(MAX_KEY_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
 
 
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:

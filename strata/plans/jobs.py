@@ -21,7 +21,7 @@ from strata.plans import reports as R
 from strata.plans import silver as S
 from strata.plans.gold import StarSchema, fact_sales
 from strata.sources.delimited import export_csv, read_source_csv, read_text_fields, to_text_columns
-from strata.sources.schemas import GOLD_OBJECTS, LOAD_TIME_COLUMN, SILVER_SOURCES, SOURCE_TABLES
+from strata.sources.schemas import GOLD_OBJECTS, LOAD_TIME_COLUMN, SILVER_SOURCES, SOURCE_TABLES, source_schema
 from strata.sources.warehouse import LoadResult, Warehouse, timed_load
 
 AUDIT_SCHEMA = ("layer string, table_name string, status string, rows_loaded bigint, seconds double, "
@@ -61,6 +61,23 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
+# ---------------------------------------------------------------------------
+# Layer tables
+# ---------------------------------------------------------------------------
+
+def create_layer_tables(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Create the three layers and empty bronze tables with the declared source schemas.
+
+    Rerunning recreates each table, which is also how a schema change is applied.
+    """
+    warehouse.ensure_layers()
+    for name in SOURCE_TABLES:
+        schema = source_schema(name)
+        if name == "crm_cust_info":
+            schema = schema.add(LOAD_TIME_COLUMN, "timestamp_ntz")
+        warehouse.create_empty("bronze", name, schema)
+
+
 # ---------------------------------------------------------------------------
 # Bronze
 # ---------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -85,6 +86,15 @@ class Warehouse:
         self.point(layer, table, location)
         return int(obs.get["rows"])
 
+    def create_empty(self, layer: str, table: str, schema: StructType) -> None:
+        """(Re)create ``layer.table`` empty with ``schema``, replacing any earlier definition."""
+        self.replace(layer, table, self.spark.createDataFrame([], schema))
+
+    def publish_view(self, layer: str, name: str, sql: str) -> None:
+        """Expose a query over stored tables as the persistent view ``layer.name``."""
+        self.ensure_layers((layer,))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {sql}")
+
     def location(self, layer: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}").collect()
         for r in rows:

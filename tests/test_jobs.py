@@ -147,3 +147,18 @@ def test_export_writes_one_file_with_nulls_as_words(spark, run_dir):
         keys = [line.split(",")[0] for line in fh if line.strip()]
     assert header.split(",") == dim.columns
     assert keys == [str(i) for i in range(1, len(keys) + 1)]
+
+
+def test_layer_tables_and_views(spark, run_dir):
+    wh = Warehouse(spark, os.path.join(run_dir, "wh"))
+    jobs.create_layer_tables(spark, wh)
+    for name in SOURCE_TABLES:
+        table = wh.table("bronze", name)
+        assert table.count() == 0
+        declared = [f.name for f in source_schema(name).fields]
+        assert table.columns[:len(declared)] == declared
+    wh.publish_view("gold", "customer_count", "SELECT count(*) AS n FROM bronze.crm_cust_info")
+    assert wh.table("gold", "customer_count").first().n == 0
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables("gold")}
+    assert kinds["customer_count"] == "VIEW"
+    spark.sql("DROP VIEW gold.customer_count")
