@@ -81,19 +81,29 @@ def with_gapless_key(
     order: Sequence[Column],
     proxy: Column,
     bounds: Sequence[int],
+    checkpoint: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 1..N following ``order``, which must be a total order of the rows
     (rows equal in every ordering column are interchangeable).
 
     ``proxy`` must never decrease along ``order``; ``bounds`` come from
     :func:`quantile_bounds` and may be empty (one bucket).
+
+    Without ``checkpoint`` the bucket sizes are counted on a second
+    evaluation of ``df``. With it, the numbered rows are written once to the
+    session's checkpoint folder and both the sizes and the result read them,
+    so an expensive ``df`` (joins, deduplication) runs once.
     """
     bucketed = df.withColumn(_BUCKET, bucket_of(proxy, list(bounds)))
-    sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    numbered = bucketed.withColumn(_POS, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)))
+    if checkpoint:
+        numbered = numbered.checkpoint(eager=True)
+        sizes = numbered.groupBy(_BUCKET).agg(F.max(_POS).alias("__n"))
+    else:
+        sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
     # One row per bucket: the running total is a window over a bounded table.
     running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_BUCKET, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_OFFSET))
-    numbered = bucketed.withColumn(_POS, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)))
     return (
         numbered.join(F.broadcast(offsets), _BUCKET)
         .withColumn(name, (F.col(_OFFSET) + F.col(_POS)).cast("long"))

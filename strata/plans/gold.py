@@ -81,9 +81,9 @@ def customer_order():
     return [F.col(c).asc_nulls_first() for c in ("customer_id", "country", "birthdate", "gender")]
 
 
-def dim_customers(rows: DataFrame, bounds: list[int]) -> DataFrame:
+def dim_customers(rows: DataFrame, bounds: list[int], checkpoint: bool = False) -> DataFrame:
     """Number customer rows 1..N by customer id (see :func:`customer_rows`)."""
-    keyed = with_gapless_key(rows, "customer_key", customer_order(), F.col("customer_id"), bounds)
+    keyed = with_gapless_key(rows, "customer_key", customer_order(), F.col("customer_id"), bounds, checkpoint)
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
@@ -116,9 +116,9 @@ def product_proxy():
     return date_string_proxy(F.col("start_date"), F.col("product_number"))
 
 
-def dim_products(rows: DataFrame, bounds: list[int]) -> DataFrame:
+def dim_products(rows: DataFrame, bounds: list[int], checkpoint: bool = False) -> DataFrame:
     """Number product rows 1..N by start date then product number."""
-    keyed = with_gapless_key(rows, "product_key", product_order(), product_proxy(), bounds)
+    keyed = with_gapless_key(rows, "product_key", product_order(), product_proxy(), bounds, checkpoint)
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
@@ -155,11 +155,13 @@ class StarSchema:
     """
 
     def __init__(self, spark: SparkSession, silver: dict[str, DataFrame], key_source: dict[str, DataFrame],
-                 num_buckets: int | None = None):
+                 num_buckets: int | None = None, checkpoint_keys: bool = False):
         self.spark = spark
         self.silver = silver
         self._key_source = key_source
         self.num_buckets = num_buckets or default_buckets(spark)
+        # Materialise numbered dimension rows once (needs a checkpoint folder).
+        self.checkpoint_keys = checkpoint_keys
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, source_dir: str, as_of: dt.date,
@@ -184,13 +186,14 @@ class StarSchema:
         return cls(spark, silver, key_source)
 
     @classmethod
-    def from_silver(cls, spark: SparkSession, silver: dict[str, DataFrame]) -> StarSchema:
+    def from_silver(cls, spark: SparkSession, silver: dict[str, DataFrame],
+                    checkpoint_keys: bool = False) -> StarSchema:
         key_source = {
             "customers": silver["silver_customers"].select(F.col("cst_id").alias("customer_id")),
             "products": silver["silver_products"].select(
                 F.col("prd_start_dt").alias("start_date"), F.col("prd_key").alias("product_number")),
         }
-        return cls(spark, silver, key_source)
+        return cls(spark, silver, key_source, checkpoint_keys=checkpoint_keys)
 
     # Silver tables -------------------------------------------------------
     @property
@@ -237,11 +240,11 @@ class StarSchema:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return dim_customers(self.customer_rows, self.customer_bounds)
+        return dim_customers(self.customer_rows, self.customer_bounds, self.checkpoint_keys)
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return dim_products(self.product_rows, self.product_bounds)
+        return dim_products(self.product_rows, self.product_bounds, self.checkpoint_keys)
 
     @cached_property
     def fact_sales(self) -> DataFrame:

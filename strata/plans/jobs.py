@@ -158,9 +158,11 @@ def build_gold(spark: SparkSession, warehouse: Warehouse) -> list[LoadResult]:
 
     The dimensions are stored first and the fact is built from the *stored*
     dimensions, so the fact carries exactly the keys the published
-    dimensions hold.
+    dimensions hold. When the session names a checkpoint folder, numbered
+    dimension rows are checkpointed there so each dimension's joins run once.
     """
-    star = StarSchema.from_silver(spark, stored_silver(warehouse))
+    star = StarSchema.from_silver(spark, stored_silver(warehouse),
+                                  checkpoint_keys=spark.sparkContext.getCheckpointDir() is not None)
     steps = [
         ("gold", "dim_customers", lambda: warehouse.replace("gold", "dim_customers", star.dim_customers)),
         ("gold", "dim_products", lambda: warehouse.replace("gold", "dim_products", star.dim_products)),

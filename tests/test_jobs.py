@@ -162,3 +162,42 @@ def test_layer_tables_and_views(spark, run_dir):
     kinds = {t.name: t.tableType for t in spark.catalog.listTables("gold")}
     assert kinds["customer_count"] == "VIEW"
     spark.sql("DROP VIEW gold.customer_count")
+
+
+REPORTS = ["customer_countries", "product_hierarchy", "order_date_range", "total_sales", "total_items_sold",
+           "average_price", "total_orders", "total_products", "total_customers", "kpi_report",
+           "customers_by_country", "customers_by_gender", "products_by_category", "avg_cost_by_category",
+           "revenue_by_category", "revenue_by_customer", "items_by_country", "top_products_ranked",
+           "bottom_products_ranked", "revenue_by_country_and_category", "sales_by_year",
+           "customer_order_summary", "customer_segments", "product_lifecycle"]
+
+
+def test_reports_over_stored_gold_equal_lazy_reports(spark, run_dir):
+    from strata.plans import reports as R
+    from strata.plans.gold import StarSchema
+    folder = sf_dir("sf0.001")
+    wh = Warehouse(spark, os.path.join(run_dir, "wh"))
+    raw = Extracts(spark, folder)
+    jobs.load_silver(spark, wh, AS_OF, bronze={n: raw[n] for n in SOURCE_TABLES})
+    jobs.build_gold(spark, wh)
+    stored = jobs.StoredStar(spark, wh)
+    lazy = StarSchema.from_extracts(spark, folder, AS_OF)
+    for name in REPORTS:
+        assert multiset(getattr(R, name)(stored)) == multiset(getattr(R, name)(lazy)), name
+    assert multiset(wh.table("gold", "dim_customers")) == multiset(lazy.dim_customers)
+    assert multiset(wh.table("gold", "fact_sales")) == multiset(lazy.fact_sales)
+
+
+def test_group_totals_add_up(spark):
+    from strata.plans import queries
+    folder = sf_dir("sf0.01")
+    total = queries.total_sales(spark, folder).first()[0]
+    units = queries.total_items_sold(spark, folder).first()[0]
+    assert sum(r.total_revenue or 0 for r in queries.revenue_by_category(spark, folder).collect()) == total
+    assert sum(r.total_revenue or 0 for r in queries.revenue_by_customer(spark, folder).collect()) == total
+    assert sum(r.total_items_sold or 0 for r in queries.items_by_country(spark, folder).collect()) == units
+    pairs = queries.revenue_by_country_and_category(spark, folder).collect()
+    assert sum(r.total_revenue or 0 for r in pairs) == total
+    assert sum(r.total_revenue or 0 for r in queries.sales_by_year(spark, folder).collect()) == total
+    customers = queries.total_customers(spark, folder).first()[0]
+    assert sum(r.total_customers for r in queries.customers_by_country(spark, folder).collect()) == customers
