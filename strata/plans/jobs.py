@@ -227,9 +227,10 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse
         results += build_gold(spark, warehouse)
     except LayerLoadError as err:
         results += err.results
-        warehouse.replace("audit", "load_audit", audit_frame(spark, results))
+        warehouse.replace("audit", "load_audit", audit_frame(spark, results).coalesce(1))
         raise
-    warehouse.replace("audit", "load_audit", audit_frame(spark, results))
+    # One row per table load: a single small file keeps the load order.
+    warehouse.replace("audit", "load_audit", audit_frame(spark, results).coalesce(1))
     return R.kpi_report(StoredStar(spark, warehouse))
 
 
