@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from strata.plans import reports as R
 from strata.plans import silver as S
 from strata.plans.gold import StarSchema, fact_sales
-from strata.sources.delimited import export_csv, read_source_csv, read_text_fields, to_text_columns
+from strata.sources.delimited import (
+    MALFORMED_COLUMN,
+    export_csv,
+    read_source_csv,
+    read_text_fields,
+    to_text_columns,
+)
 from strata.sources.schemas import GOLD_OBJECTS, LOAD_TIME_COLUMN, SILVER_SOURCES, SOURCE_TABLES, source_schema
 from strata.sources.warehouse import LoadResult, Warehouse, timed_load
 
@@ -82,19 +88,29 @@ def create_layer_tables(spark: SparkSession, warehouse: Warehouse) -> None:
 # Bronze
 # ---------------------------------------------------------------------------
 
+QUARANTINE = "quarantine"
+
+
 def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
-                loaded_at: dt.datetime | None = None) -> list[LoadResult]:
+                loaded_at: dt.datetime | None = None, quarantine: bool = False) -> list[LoadResult]:
     """Full refresh of the six bronze tables from the delivery's CSV files.
 
     Files are read by position into the declared schemas, unchanged; the
-    customer table also gets the load time. Raises :class:`LayerLoadError`
-    on the first failing table.
+    customer table also gets the load time. A malformed record fails its
+    table and raises :class:`LayerLoadError`, stopping the layer; with
+    ``quarantine`` it is instead written, with its raw text, to
+    ``quarantine.<table>`` and the good records load.
     """
     stamp = loaded_at or _now()
 
     def step(name: str) -> Callable[[], int]:
         def load() -> int:
-            df = read_source_csv(spark, os.path.join(source_dir, SOURCE_FILES[name]), name)
+            path = os.path.join(source_dir, SOURCE_FILES[name])
+            df = read_source_csv(spark, path, name, keep_malformed=quarantine)
+            if quarantine:
+                bad = F.col(MALFORMED_COLUMN).isNotNull()
+                warehouse.replace(QUARANTINE, name, df.filter(bad))
+                df = df.filter(~bad).drop(MALFORMED_COLUMN)
             if name == "crm_cust_info":
                 df = df.withColumn(LOAD_TIME_COLUMN, S.load_time(stamp))
             return warehouse.replace("bronze", name, df)

@@ -201,3 +201,22 @@ def test_group_totals_add_up(spark):
     assert sum(r.total_revenue or 0 for r in queries.sales_by_year(spark, folder).collect()) == total
     customers = queries.total_customers(spark, folder).first()[0]
     assert sum(r.total_customers for r in queries.customers_by_country(spark, folder).collect()) == customers
+
+
+def test_quarantine_keeps_good_records(spark, run_dir):
+    bad_dir = os.path.join(run_dir, "bad")
+    write_delivery(spark, bad_dir)
+    columns = [f.name for f in source_schema("crm_sales_details").fields]
+    # Made-up malformed record: text in the integer customer id.
+    line = spark.createDataFrame([("SO9", "P-01", "one", "20200101", "", "", "", "", "")],
+                                 ",".join(f"{c} string" for c in columns))
+    line.coalesce(1).write.mode("append").option("header", "true").csv(
+        os.path.join(bad_dir, jobs.SOURCE_FILES["crm_sales_details"]))
+    wh = Warehouse(spark, os.path.join(run_dir, "wh"))
+    results = jobs.load_bronze(spark, bad_dir, wh, quarantine=True)
+    assert [r.status for r in results] == ["ok"] * 6
+    sales = wh.table("bronze", "crm_sales_details")
+    assert multiset(sales) == multiset(spark.createDataFrame(ODD_ROWS["crm_sales_details"],
+                                                             source_schema("crm_sales_details")))
+    rejected = wh.table(jobs.QUARANTINE, "crm_sales_details").collect()
+    assert len(rejected) == 1 and "SO9" in rejected[0]["_malformed_record"]
