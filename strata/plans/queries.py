@@ -199,6 +199,18 @@ def product_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.product_lifecycle(star_schema(spark, source_dir))
 
 
+def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.sales_by_month(star_schema(spark, source_dir))
+
+
+def product_yearly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.product_yearly_performance(star_schema(spark, source_dir))
+
+
+def category_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.category_revenue_share(star_schema(spark, source_dir))
+
+
 # Data quality ---------------------------------------------------------------
 
 def _raw_and_star(spark: SparkSession, source_dir: str) -> tuple[Extracts, StarSchema]:

@@ -397,6 +397,77 @@ def product_lifecycle(star: StarSchema) -> DataFrame:
             .orderBy("product_number"))
 
 
+def sales_by_month(star: StarSchema) -> DataFrame:
+    """Monthly sales trend with running totals.
+
+    Per order month (first day of the month; NULL order dates form one NULL
+    group, listed first): revenue, units and distinct orders over fact rows,
+    then the running revenue and units since the first month. The running
+    totals are a window over one row per month, a small table.
+    """
+    month = F.trunc("sls_order_dt", "month").alias("order_month")
+    sales = star.sales.withColumn("order_month", month)
+    lines = star.weighted_lines("order_month", sales=sales)
+    sums = lines.groupBy("order_month").agg(_sum_weighted("revenue").alias("total_revenue"),
+                                            _sum_weighted("units").alias("total_items_sold"))
+    orders = sales.groupBy(F.col("order_month").alias("__m")).agg(
+        F.count_distinct("sls_ord_num").alias("total_orders"))
+    running = Window.orderBy(F.col("order_month").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (sums.join(orders, F.col("order_month").eqNullSafe(F.col("__m"))).drop("__m")
+            .select("order_month", "total_revenue", "total_items_sold", "total_orders",
+                    F.sum("total_revenue").over(running).cast("long").alias("running_revenue"),
+                    F.sum("total_items_sold").over(running).cast("long").alias("running_items_sold"))
+            .orderBy(F.col("order_month").asc_nulls_first()))
+
+
+def product_yearly_performance(star: StarSchema) -> DataFrame:
+    """Each product name's revenue per order year against its own average and previous year.
+
+    Rows: (order_year, product_name) with revenue over fact rows (lines of
+    unknown products form the NULL name; NULL order dates the NULL year).
+    avg_revenue is the product's truncated average over its years; diff_avg
+    the year's revenue minus that average; prev_revenue the revenue of the
+    product's previous listed year (NULL for its first); avg_change and
+    prev_change label the differences 'Above', 'Below' or 'Equal' ('n/a' with
+    no previous year).
+    """
+    year = F.year("sls_order_dt").alias("order_year")
+    sales = star.sales.withColumn("order_year", year)
+    lines = star.weighted_lines("order_year", sales=sales, product_side=False)
+    per_product = lines.groupBy("sls_prd_key", "order_year").agg(_sum_weighted("revenue").alias("revenue"))
+    names = star.product_rows.select(F.col("product_number").alias("__pn"), "product_name")
+    yearly = (per_product.join(names, F.col("sls_prd_key") == F.col("__pn"), "left")
+              .groupBy("order_year", "product_name").agg(F.sum("revenue").cast("long").alias("total_revenue")))
+    by_product = Window.partitionBy("product_name")
+    by_year = by_product.orderBy(F.col("order_year").asc_nulls_first())
+
+    def label(diff):
+        return (F.when(diff > 0, F.lit("Above")).when(diff < 0, F.lit("Below"))
+                .when(diff == 0, F.lit("Equal")).otherwise(F.lit("n/a")))
+
+    avg = truncating_div(F.sum("total_revenue").over(by_product), F.count("total_revenue").over(by_product))
+    prev = F.lag("total_revenue").over(by_year)
+    return (yearly.select(F.col("order_year").cast("int").alias("order_year"), "product_name", "total_revenue",
+                          avg.alias("avg_revenue"), prev.alias("prev_revenue"))
+            .withColumn("diff_avg", F.col("total_revenue") - F.col("avg_revenue"))
+            .withColumn("avg_change", label(F.col("diff_avg")))
+            .withColumn("prev_change", label(F.col("total_revenue") - F.col("prev_revenue")))
+            .select("order_year", "product_name", "total_revenue", "avg_revenue", "diff_avg", "avg_change",
+                    "prev_revenue", "prev_change")
+            .orderBy(F.col("product_name").asc_nulls_first(), F.col("order_year").asc_nulls_first()))
+
+
+def category_revenue_share(star: StarSchema) -> DataFrame:
+    """Each product category's revenue and its share of total revenue, in percent (2 decimals)."""
+    by_category = _by_product_attr(star, ["category"]).select("category", "total_revenue")
+    whole = Window.partitionBy()
+    total = F.sum("total_revenue").over(whole)
+    share = F.round(F.col("total_revenue").cast("double") * 100 / total, 2)
+    return (by_category.select("category", "total_revenue", share.alias("revenue_share_pct"))
+            .orderBy(F.col("total_revenue").desc_nulls_last()))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), over views named as the raw extracts.
 # ---------------------------------------------------------------------------
@@ -491,3 +562,36 @@ CUSTOMER_ORDER_SUMMARY_SQL = _star(
     "CAST(sum(sales_amount) AS BIGINT) AS total_revenue, CAST(sum(quantity) AS BIGINT) AS total_items_sold, "
     "min(order_date) AS first_order_date, max(order_date) AS last_order_date "
     "FROM fact_sales GROUP BY customer_key")
+SALES_BY_MONTH_SQL = _star("""
+SELECT order_month, total_revenue, total_items_sold, total_orders,
+  CAST(sum(total_revenue) OVER (ORDER BY order_month NULLS FIRST ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_revenue,
+  CAST(sum(total_items_sold) OVER (ORDER BY order_month NULLS FIRST ROWS UNBOUNDED PRECEDING) AS BIGINT)
+    AS running_items_sold
+FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+        CAST(sum(sales_amount) AS BIGINT) AS total_revenue, CAST(sum(quantity) AS BIGINT) AS total_items_sold,
+        count(DISTINCT order_number) AS total_orders
+      FROM fact_sales GROUP BY 1) m
+ORDER BY order_month NULLS FIRST""")
+PRODUCT_YEARLY_PERFORMANCE_SQL = _star("""
+SELECT order_year, product_name, total_revenue, avg_revenue, total_revenue - avg_revenue AS diff_avg,
+  CASE WHEN total_revenue - avg_revenue > 0 THEN 'Above' WHEN total_revenue - avg_revenue < 0 THEN 'Below'
+    WHEN total_revenue - avg_revenue = 0 THEN 'Equal' ELSE 'n/a' END AS avg_change,
+  prev_revenue,
+  CASE WHEN total_revenue - prev_revenue > 0 THEN 'Above' WHEN total_revenue - prev_revenue < 0 THEN 'Below'
+    WHEN total_revenue - prev_revenue = 0 THEN 'Equal' ELSE 'n/a' END AS prev_change
+FROM (
+  SELECT order_year, product_name, total_revenue,
+    CAST(trunc(sum(total_revenue) OVER (PARTITION BY product_name)
+      / count(total_revenue) OVER (PARTITION BY product_name)) AS BIGINT) AS avg_revenue,
+    lag(total_revenue) OVER (PARTITION BY product_name ORDER BY order_year NULLS FIRST) AS prev_revenue
+  FROM (SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.product_name,
+          CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+        FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+        GROUP BY 1, 2) y
+) t
+ORDER BY product_name NULLS FIRST, order_year NULLS FIRST""")
+CATEGORY_REVENUE_SHARE_SQL = _star("""
+SELECT category, total_revenue, round(total_revenue * 100.0 / sum(total_revenue) OVER (), 2) AS revenue_share_pct
+FROM (SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue FROM fact_sales f
+      LEFT JOIN dim_products p ON p.product_key = f.product_key GROUP BY p.category) c
+ORDER BY total_revenue DESC NULLS LAST""")

@@ -55,6 +55,9 @@ CASES = {
     "revenue_by_country_and_category": (R.REVENUE_BY_COUNTRY_AND_CATEGORY_SQL, None, None),
     "sales_by_year": (R.SALES_BY_YEAR_SQL, None, "exact"),
     "customer_order_summary": (R.CUSTOMER_ORDER_SUMMARY_SQL, None, None),
+    "sales_by_month": (R.SALES_BY_MONTH_SQL, None, "exact"),
+    "product_yearly_performance": (R.PRODUCT_YEARLY_PERFORMANCE_SQL, None, None),
+    "category_revenue_share": (R.CATEGORY_REVENUE_SHARE_SQL, None, ("total_revenue", "desc")),
     "dq_key_violations": (Q.DQ_KEY_VIOLATIONS_SQL, None, None),
     "dq_whitespace": (Q.DQ_WHITESPACE_SQL, None, None),
     "dq_domain_values": (Q.DQ_DOMAIN_VALUES_SQL, None, None),
