@@ -11,7 +11,6 @@ for the operator's retention policy to remove.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import time
 import uuid
 from dataclasses import dataclass
@@ -131,7 +130,3 @@ def describe_error(exc: BaseException) -> tuple[str, str]:
 def shared_folder(spark: SparkSession) -> str | None:
     """The cluster's shared folder for checkpoints and staged tables, if the session names one."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
