@@ -9,6 +9,7 @@ from strata.operators.surrogate import (
     quantile_bounds,
     string_proxy,
     with_gapless_key,
+    with_gapless_key_sorted,
 )
 
 __all__ = [
@@ -25,4 +26,5 @@ __all__ = [
     "top_n",
     "top_ranked",
     "with_gapless_key",
+    "with_gapless_key_sorted",
 ]

@@ -109,3 +109,38 @@ def with_gapless_key(
         .withColumn(name, (F.col(_OFFSET) + F.col(_POS)).cast("long"))
         .drop(_BUCKET, _POS, _OFFSET)
     )
+
+
+_ROW_ID = "__row_id"
+_SLOT = "__slot"
+_PART = "__part"
+# Positions within a partition occupy the low 33 bits of a monotonically increasing id.
+_POSITION_BITS = 33
+
+
+def with_gapless_key_sorted(df: DataFrame, name: str, order: Sequence[Column], num_partitions: int) -> DataFrame:
+    """Add ``name`` = 1..N following ``order`` by a range-partitioned sort; needs a checkpoint folder.
+
+    Rows first get a unique id that is frozen with a reliable checkpoint; the
+    sort key is ``order`` plus that id, so Spark's range partitioner can split
+    any hot group, even exact copies, across partitions. Each row's position
+    inside its sorted partition is taken from the monotonically increasing id
+    and frozen with a second checkpoint, after which partition sizes and
+    offsets (one row per partition, broadcast) are exact whatever happens to
+    executors. Costs two writes of ``df``, so it suits dimension builds.
+    """
+    frozen = df.withColumn(_ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
+    total = [*order, F.col(_ROW_ID).asc()]
+    placed = (frozen.repartitionByRange(num_partitions, *total).sortWithinPartitions(*total)
+              .withColumn(_SLOT, F.monotonically_increasing_id())
+              .withColumn(_PART, F.shiftright(F.col(_SLOT), _POSITION_BITS))
+              .checkpoint(eager=True))
+    sizes = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PART, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_OFFSET))
+    position = F.col(_SLOT).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return (
+        placed.join(F.broadcast(offsets), _PART)
+        .withColumn(name, (F.col(_OFFSET) + position + 1).cast("long"))
+        .drop(_ROW_ID, _SLOT, _PART, _OFFSET)
+    )

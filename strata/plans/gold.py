@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import prefer, product_number
-from strata.operators import date_string_proxy, quantile_bounds, with_gapless_key
+from strata.operators import date_string_proxy, quantile_bounds, with_gapless_key, with_gapless_key_sorted
 from strata.plans import silver as S
 from strata.sources.extracts import Extracts
 
@@ -81,9 +81,16 @@ def customer_order():
     return [F.col(c).asc_nulls_first() for c in ("customer_id", "country", "birthdate", "gender")]
 
 
-def dim_customers(rows: DataFrame, bounds: list[int], checkpoint: bool = False) -> DataFrame:
-    """Number customer rows 1..N by customer id (see :func:`customer_rows`)."""
-    keyed = with_gapless_key(rows, "customer_key", customer_order(), F.col("customer_id"), bounds, checkpoint)
+def dim_customers(rows: DataFrame, bounds: list[int] | None, num_buckets: int = 1) -> DataFrame:
+    """Number customer rows 1..N by customer id (see :func:`customer_rows`).
+
+    With ``bounds`` the rows are numbered per quantile bucket; without, by a
+    checkpointed range sort that also splits hot customers.
+    """
+    if bounds is None:
+        keyed = with_gapless_key_sorted(rows, "customer_key", customer_order(), num_buckets)
+    else:
+        keyed = with_gapless_key(rows, "customer_key", customer_order(), F.col("customer_id"), bounds)
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
@@ -116,9 +123,12 @@ def product_proxy():
     return date_string_proxy(F.col("start_date"), F.col("product_number"))
 
 
-def dim_products(rows: DataFrame, bounds: list[int], checkpoint: bool = False) -> DataFrame:
-    """Number product rows 1..N by start date then product number."""
-    keyed = with_gapless_key(rows, "product_key", product_order(), product_proxy(), bounds, checkpoint)
+def dim_products(rows: DataFrame, bounds: list[int] | None, num_buckets: int = 1) -> DataFrame:
+    """Number product rows 1..N by start date then product number (see :func:`dim_customers`)."""
+    if bounds is None:
+        keyed = with_gapless_key_sorted(rows, "product_key", product_order(), num_buckets)
+    else:
+        keyed = with_gapless_key(rows, "product_key", product_order(), product_proxy(), bounds)
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
@@ -160,7 +170,9 @@ class StarSchema:
         self.silver = silver
         self._key_source = key_source
         self.num_buckets = num_buckets or default_buckets(spark)
-        # Materialise numbered dimension rows once (needs a checkpoint folder).
+        # Number dimension rows by a checkpointed range sort (needs a checkpoint
+        # folder) instead of quantile buckets: dimension joins run once and
+        # hot groups are split.
         self.checkpoint_keys = checkpoint_keys
 
     @classmethod
@@ -240,11 +252,15 @@ class StarSchema:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return dim_customers(self.customer_rows, self.customer_bounds, self.checkpoint_keys)
+        if self.checkpoint_keys:
+            return dim_customers(self.customer_rows, None, self.num_buckets)
+        return dim_customers(self.customer_rows, self.customer_bounds)
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return dim_products(self.product_rows, self.product_bounds, self.checkpoint_keys)
+        if self.checkpoint_keys:
+            return dim_products(self.product_rows, None, self.num_buckets)
+        return dim_products(self.product_rows, self.product_bounds)
 
     @cached_property
     def fact_sales(self) -> DataFrame:

@@ -174,8 +174,9 @@ def build_gold(spark: SparkSession, warehouse: Warehouse) -> list[LoadResult]:
 
     The dimensions are stored first and the fact is built from the *stored*
     dimensions, so the fact carries exactly the keys the published
-    dimensions hold. When the session names a checkpoint folder, numbered
-    dimension rows are checkpointed there so each dimension's joins run once.
+    dimensions hold. When the session names a checkpoint folder, dimension
+    rows are numbered by a checkpointed range sort there, so each dimension's
+    joins run once and hot groups are split across tasks.
     """
     star = StarSchema.from_silver(spark, stored_silver(warehouse),
                                   checkpoint_keys=spark.sparkContext.getCheckpointDir() is not None)

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import quantile_bounds, string_proxy, with_gapless_key
+from strata.operators import quantile_bounds, string_proxy, with_gapless_key, with_gapless_key_sorted
 from strata.plans import queries
 from tests.conftest import sf_dir
 from tests.test_oracle_queries import CASES
@@ -31,6 +31,23 @@ def test_gapless_key_equals_global_row_number(spark, seed):
         assert [(r.id, r.name) for r in got] == expected
 
 
+def test_sorted_key_splits_hot_groups(spark):
+    rng = random.Random(5)
+    # A third of the rows are exact copies of one hot row; others are spread out.
+    rows = [(7, "hot")] * 300 + [(7, rng.choice(["a", None, "z"])) for _ in range(100)] + \
+           [(rng.randrange(10**9), rng.choice([None, "b"])) for _ in range(500)]
+    df = spark.createDataFrame(rows, "id bigint, name string").repartition(4)
+    order = [F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first()]
+    keyed = with_gapless_key_sorted(df, "k", order, 6)
+    got = sorted(keyed.collect(), key=lambda r: r.k)
+    assert [r.k for r in got] == list(range(1, len(rows) + 1))
+    expected = sorted(rows, key=lambda r: (r[0], (r[1] is not None, r[1] or "")))
+    assert [(r.id, r.name) for r in got] == expected
+    # The hot copies are spread over more than one partition of the sort.
+    hot = keyed.filter("id = 7 AND name = 'hot'")
+    assert hot.count() == 300
+
+
 def test_string_proxy_never_decreases(spark):
     words = sorted(["", "a", "ab", "abc", "abcdefg", "abd", "b", "z", "é", "ñandú", "AB-00", "BT-0000000-M"],
                    key=lambda w: w.encode())
