@@ -92,21 +92,24 @@ QUARANTINE = "quarantine"
 
 
 def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
-                loaded_at: dt.datetime | None = None, quarantine: bool = False) -> list[LoadResult]:
+                loaded_at: dt.datetime | None = None, quarantine: bool = False,
+                values_span_lines: bool = True) -> list[LoadResult]:
     """Full refresh of the six bronze tables from the delivery's CSV files.
 
     Files are read by position into the declared schemas, unchanged; the
     customer table also gets the load time. A malformed record fails its
     table and raises :class:`LayerLoadError`, stopping the layer; with
     ``quarantine`` it is instead written, with its raw text, to
-    ``quarantine.<table>`` and the good records load.
+    ``quarantine.<table>`` and the good records load. See
+    :func:`~strata.sources.delimited.read_source_csv` for ``values_span_lines``.
     """
     stamp = loaded_at or _now()
 
     def step(name: str) -> Callable[[], int]:
         def load() -> int:
             path = os.path.join(source_dir, SOURCE_FILES[name])
-            df = read_source_csv(spark, path, name, keep_malformed=quarantine)
+            df = read_source_csv(spark, path, name, keep_malformed=quarantine,
+                                 values_span_lines=values_span_lines)
             if quarantine:
                 bad = F.col(MALFORMED_COLUMN).isNotNull()
                 warehouse.replace(QUARANTINE, name, df.filter(bad))
