@@ -269,15 +269,34 @@ class StarSchema:
     # Multiplicities: how many dimension rows one business key fans out to ---
     @cached_property
     def product_multiplicity(self) -> DataFrame:
-        """product_number -> number of current dimension rows (fan-out factor)."""
-        return self.product_rows.groupBy(F.col("product_number").alias("__pn")).agg(
-            F.count(F.lit(1)).alias("__pm"))
+        """product_number -> number of current dimension rows (fan-out factor).
+
+        Computed from per-id counts of the category master, so the fan-out
+        rows themselves are never built.
+        """
+        per_id = self.categories.groupBy(F.col("id").alias("__cat")).agg(F.count(F.lit(1)).alias("__k"))
+        current = self.products.filter(F.col("prd_end_dt").isNull()).select("prd_key", "cat_id")
+        return (current.join(per_id, F.col("cat_id") == F.col("__cat"), "left")
+                .groupBy(F.col("prd_key").alias("__pn"))
+                .agg(F.sum(F.coalesce(F.col("__k"), F.lit(1).cast("long"))).cast("long").alias("__pm")))
 
     @cached_property
     def customer_multiplicity(self) -> DataFrame:
-        """customer_id -> number of dimension rows (fan-out factor)."""
-        return self.customer_rows.groupBy(F.col("customer_id").alias("__cid")).agg(
-            F.count(F.lit(1)).alias("__cm"))
+        """customer_id -> number of dimension rows (fan-out factor): max(k,1) * max(m,1)
+        for k birth-data rows and m location rows of the customer number.
+
+        Computed from per-number counts, so a customer with many ERP rows
+        never multiplies into k*m rows here.
+        """
+        def per_cid(df: DataFrame, alias: str, count: str) -> DataFrame:
+            return df.groupBy(F.col("cid").alias(alias)).agg(F.count(F.lit(1)).alias(count))
+
+        one = F.lit(1).cast("long")
+        return (self.customers.select("cst_id", "cst_key")
+                .join(per_cid(self.demographics, "__d", "__k"), F.col("cst_key") == F.col("__d"), "left")
+                .join(per_cid(self.locations, "__l", "__m"), F.col("cst_key") == F.col("__l"), "left")
+                .select(F.col("cst_id").alias("__cid"),
+                        (F.coalesce(F.col("__k"), one) * F.coalesce(F.col("__m"), one)).alias("__cm")))
 
     def weighted_lines(self, *extra_keys, product_side: bool = True, customer_side: bool = True,
                        sales: DataFrame | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from strata.functions import (
     repair_sales,
     strip_prefix,
 )
-from strata.operators import fanout, key_violations, newest_first_rank, next_start_minus_day, orphans
+from strata.operators import key_violations, newest_first_rank, next_start_minus_day, orphans
 from strata.plans.gold import STAR_CTES_SQL, StarSchema
 from strata.plans.silver import SILVER_CTES_SQL
 from strata.sources.extracts import Extracts
@@ -228,13 +228,18 @@ def dq_version_history(raw: Extracts, keys: Sequence[str] | None = None) -> Data
 # ---------------------------------------------------------------------------
 
 def dq_customer_fanout(star: StarSchema) -> DataFrame:
-    """Customer ids multiplied by the ERP joins, with their joined row counts."""
-    return fanout(star.customer_rows, "customer_id").select(F.col("customer_id").alias("cst_id"), "n")
+    """Customer ids multiplied by the ERP joins, with their joined row counts.
+
+    Counted from per-number multiplicities, without building the joined rows.
+    """
+    return (star.customer_multiplicity.filter(F.col("__cm") > 1)
+            .select(F.col("__cid").alias("cst_id"), F.col("__cm").alias("n")))
 
 
 def dq_product_fanout(star: StarSchema) -> DataFrame:
     """Product numbers with several current rows after joining categories."""
-    return fanout(star.product_rows, "product_number").select(F.col("product_number").alias("prd_key"), "n")
+    return (star.product_multiplicity.filter(F.col("__pm") > 1)
+            .select(F.col("__pn").alias("prd_key"), F.col("__pm").alias("n")))
 
 
 def dq_gender_conflicts(star: StarSchema) -> DataFrame:

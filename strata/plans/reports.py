@@ -60,8 +60,8 @@ def total_products(star: StarSchema) -> DataFrame:
 
 
 def total_customers(star: StarSchema) -> DataFrame:
-    """Customers in the dimension, buying or not (fan-out rows counted)."""
-    return star.customer_rows.agg(F.count(F.lit(1)).alias("total_customers"))
+    """Customers in the dimension, buying or not (fan-out rows counted, from per-id multiplicities)."""
+    return star.customer_multiplicity.agg(F.sum("__cm").cast("long").alias("total_customers"))
 
 
 def customers_by_country(star: StarSchema) -> DataFrame:
