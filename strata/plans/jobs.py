@@ -14,7 +14,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.plans import reports as R
@@ -271,58 +271,66 @@ def expected_export_text(dim_products: DataFrame) -> DataFrame:
 # Incremental customer merge
 # ---------------------------------------------------------------------------
 
-# Customers are stored in this many hash buckets of cst_id, one folder each,
-# so a merge rewrites only the buckets its batch touches.
-CUSTOMER_BUCKETS = 64
-BUCKET_COLUMN = "cst_bucket"
+# A merged customer table is a base folder plus append-only change sets, one
+# partition (`change_set=<n>`) per merge; reads resolve the latest record per id.
+BASE_FOLDER = "base"
+CHANGES_FOLDER = "changes"
+CHANGE_SET = "change_set"
 
 
-def customer_bucket(col: str = "cst_id", buckets: int = CUSTOMER_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def write_customer_table(df: DataFrame, path: str, buckets: int = CUSTOMER_BUCKETS) -> None:
-    """Store silver customers bucketed by cst_id, one folder per bucket."""
-    (df.withColumn(BUCKET_COLUMN, customer_bucket(buckets=buckets))
-     .repartition(BUCKET_COLUMN).write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path))
+def write_customer_table(df: DataFrame, path: str) -> None:
+    """Store cleaned customers as the base of a mergeable table at ``path``, with no change sets yet."""
+    df.write.mode("errorifexists").parquet(os.path.join(path, BASE_FOLDER))
+    empty = df.limit(0).withColumn(CHANGE_SET, F.lit(0).cast("long"))
+    empty.write.mode("errorifexists").partitionBy(CHANGE_SET).parquet(os.path.join(path, CHANGES_FOLDER))
 
 
 def read_customer_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    """The current customers: per cst_id the newest record over the base and every change set.
+
+    Among equally new records the later change set wins (merges only append
+    strictly newer records, so this only orders exact re-deliveries).
+    """
+    base = spark.read.parquet(os.path.join(path, BASE_FOLDER))
+    changes = (spark.read.schema(base.schema.add(CHANGE_SET, "long"))
+               .parquet(os.path.join(path, CHANGES_FOLDER)))
+    rows = base.withColumn(CHANGE_SET, F.lit(0).cast("long")).unionByName(changes)
+    w = Window.partitionBy("cst_id").orderBy(F.col("cst_create_date").desc_nulls_last(),
+                                             F.col(CHANGE_SET).desc())
+    return (rows.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1)
+            .drop("__rank", CHANGE_SET))
 
 
-def merge_customer_batch(spark: SparkSession, path: str, batch: DataFrame, staging: str,
-                         loaded_at: dt.datetime | None = None, buckets: int = CUSTOMER_BUCKETS) -> int:
-    """Upsert raw CRM customer records into the bucketed silver customer table at ``path``.
+def merge_customer_batch(spark: SparkSession, path: str, batch: DataFrame,
+                         loaded_at: dt.datetime | None = None) -> int:
+    """Upsert raw CRM customer records into the mergeable silver customer table at ``path``.
 
-    Per cst_id the newest record wins; a batch record older than (or as old
-    as) the stored one, or with no date, does not replace it, so applying a
-    batch twice changes nothing. Only the buckets holding batch ids are
-    rewritten: their merged rows are staged under ``staging`` (a fresh
-    folder), then swapped in with dynamic partition overwrite. Returns the
-    number of buckets rewritten.
+    The batch is cleaned like silver customers (latest record per id within
+    the batch), then only the records that change the current table are
+    appended as a new change set: ids not stored yet, or a strictly newer
+    create date than the stored record (a dated record also beats a stored
+    one without a date). Older, equally new or undated records for stored
+    ids are dropped, so applying the same batch again appends nothing.
+    Existing files are never rewritten. Returns the number of records
+    appended.
     """
     stamp = loaded_at or _now()
-    incoming = (S.clean_customers(batch, stamp)
-                .withColumn(BUCKET_COLUMN, customer_bucket(buckets=buckets))
-                .withColumn("__stored", F.lit(0)))
-    touched = incoming.select(BUCKET_COLUMN).distinct()
-    stored = (spark.read.parquet(path)
-              .join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")  # at most `buckets` rows
-              .withColumn("__stored", F.lit(1)))
-    merged = _merge_latest(stored.unionByName(incoming))
-    (merged.repartition(BUCKET_COLUMN).write.mode("errorifexists")
-     .partitionBy(BUCKET_COLUMN).parquet(staging))
-    staged = spark.read.parquet(staging)
-    rewritten = staged.select(BUCKET_COLUMN).distinct().count()
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN).parquet(path))
-    return rewritten
-
-
-def _merge_latest(rows: DataFrame) -> DataFrame:
-    """Newest record per cst_id; on equal dates the stored record is kept."""
-    w = Window.partitionBy("cst_id").orderBy(F.col("cst_create_date").desc_nulls_last(),
-                                             F.col("__stored").desc())
-    return (rows.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1)
-            .drop("__rank", "__stored"))
+    incoming = S.clean_customers(batch, stamp)
+    current = read_customer_table(spark, path).select(
+        F.col("cst_id").alias("__cid"), F.col("cst_create_date").alias("__date"))
+    new_date, old_date = F.col("cst_create_date"), F.col("__date")
+    wins = (F.col("__cid").isNull()
+            | (new_date.isNotNull() & (old_date.isNull() | (new_date > old_date))))
+    winners = (incoming.join(current, F.col("cst_id") == F.col("__cid"), "left").filter(wins)
+               .drop("__cid", "__date"))
+    change_set = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+    obs_rows = winners.withColumn(CHANGE_SET, F.lit(change_set).cast("long"))
+    obs = Observation(f"merge_{change_set}")
+    (obs_rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+     .partitionBy(CHANGE_SET).parquet(os.path.join(path, CHANGES_FOLDER)))
+    return int(obs.get["rows"])
+
+
+def compact_customer_table(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the resolved table as the base of a new table folder (change sets folded in)."""
+    write_customer_table(read_customer_table(spark, path), new_path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.plans.gold import StarSchema
 from strata.plans.silver import clean_sales
 from strata.sources.delimited import SOURCE_READ_OPTIONS
 from strata.sources.schemas import source_schema
@@ -58,27 +59,26 @@ def read_silver_sales(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
-def stream_revenue_by_category(spark: SparkSession, source_path: str, product_rows: DataFrame,
-                               customer_rows: DataFrame, result_path: str, checkpoint: str,
-                               fmt: str = "parquet", available_now: bool = True,
+def stream_revenue_by_category(spark: SparkSession, source_path: str, star: StarSchema,
+                               result_path: str, checkpoint: str, fmt: str = "parquet",
+                               available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep revenue per product category current as order lines arrive.
 
-    Each line is cleaned, then joined to the static product dimension rows
-    (for its category; fan-out included) and weighted by the number of
-    customer dimension rows of its customer id, exactly as the sales fact
+    Each line is cleaned, then joined to the static product dimension rows of
+    ``star`` (for its category; fan-out included) and weighted by the number
+    of customer dimension rows of its customer id, exactly as the sales fact
     repeats it. Running sums live in the checkpointed state store; after each
     micro-batch the full table of totals replaces ``result_path``, so a
     replayed batch rewrites the same totals.
 
     The static sides are checkpointed once (in the session's checkpoint
-    folder) so micro-batches do not recompute them; both are small per key:
-    one row per current product row and one per customer id.
+    folder) so micro-batches do not recompute them: one row per current
+    product row and one per customer id.
     """
-    categories = (product_rows.select(F.col("product_number").alias("__pn"), "category")
+    categories = (star.product_rows.select(F.col("product_number").alias("__pn"), "category")
                   .checkpoint(eager=True))
-    multiplicity = (customer_rows.groupBy(F.col("customer_id").alias("__cid"))
-                    .agg(F.count(F.lit(1)).alias("__cm")).checkpoint(eager=True))
+    multiplicity = star.customer_multiplicity.checkpoint(eager=True)
     lines = clean_sales(read_sales_stream(spark, source_path, fmt, max_files_per_trigger))
     weighted = (lines.join(multiplicity, F.col("sls_cust_id") == F.col("__cid"), "left")
                 .join(categories, F.col("sls_prd_key") == F.col("__pn"), "left")

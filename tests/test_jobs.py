@@ -118,20 +118,28 @@ def test_refresh_is_repeatable_and_matches_lazy_reports(spark, run_dir):
 
 def test_merge_matches_full_rebuild_and_is_idempotent(spark, run_dir):
     from strata.plans import silver as S
-    raw = Extracts(spark, sf_dir("sf0.001")).customers
-    base = raw.filter("cst_create_date < DATE'2020-01-01'")
-    batch = raw.filter("cst_create_date >= DATE'2020-01-01' OR cst_create_date IS NULL")
-    path = os.path.join(run_dir, "customers")
-    jobs.write_customer_table(S.clean_customers(base), path, buckets=8)
-    jobs.merge_customer_batch(spark, path, batch, os.path.join(run_dir, "s1"), buckets=8)
-    once = jobs.read_customer_table(spark, path).drop("dwh_create_date")
-    snapshot = multiset(once)
-    jobs.merge_customer_batch(spark, path, batch, os.path.join(run_dir, "s2"), buckets=8)
-    twice = jobs.read_customer_table(spark, path).drop("dwh_create_date")
-    full = S.clean_customers(raw).drop("dwh_create_date")
-    assert multiset(twice) == snapshot
-    # Ties for the latest record may resolve either way; compare the winning dates and ids.
-    assert multiset(twice.select("cst_id", "cst_create_date")) == multiset(full.select("cst_id", "cst_create_date"))
+    for folder in ("sf0.001", "odd"):
+        raw = Extracts(spark, sf_dir(folder)).customers
+        base = raw.filter("cst_create_date < DATE'2020-01-01'")
+        batch = raw.filter("cst_create_date >= DATE'2020-01-01' OR cst_create_date IS NULL")
+        path = os.path.join(run_dir, f"customers-{folder}")
+        jobs.write_customer_table(S.clean_customers(base), path)
+        appended = jobs.merge_customer_batch(spark, path, batch)
+        assert appended > 0
+        once = multiset(jobs.read_customer_table(spark, path))
+        assert jobs.merge_customer_batch(spark, path, batch) == 0
+        twice = jobs.read_customer_table(spark, path)
+        assert multiset(twice) == once
+        full = S.clean_customers(raw)
+        # Ties for the latest record may resolve either way; compare the winning dates and ids.
+        assert multiset(twice.select("cst_id", "cst_create_date")) == multiset(
+            full.select("cst_id", "cst_create_date"))
+        # Records without a tie match the full rebuild exactly.
+        key = ["cst_id", "cst_create_date"]
+        ties = raw.filter("cst_id IS NOT NULL").groupBy(key).count().filter("count > 1").select(key)
+        cols = [c for c in full.columns if c != "dwh_create_date"]
+        assert multiset(twice.join(ties, key, "left_anti").select(cols)) == multiset(
+            full.join(ties, key, "left_anti").select(cols))
 
 
 def test_export_writes_one_file_with_nulls_as_words(spark, run_dir):

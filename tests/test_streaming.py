@@ -59,7 +59,7 @@ def test_revenue_stream_matches_batch_report(spark):
     left, right = sales.randomSplit([0.5, 0.5], seed=7)
     for name, part in (("wave1", left), ("wave2", right)):
         part.write.parquet(os.path.join(incoming, name))
-        streams.stream_revenue_by_category(spark, os.path.join(incoming, "*"), star.product_rows,
-                                           star.customer_rows, result, checkpoint).awaitTermination()
+        streams.stream_revenue_by_category(spark, os.path.join(incoming, "*"), star, result,
+                                           checkpoint).awaitTermination()
     got = streams.read_revenue_by_category(spark, result)
     assert _multiset(got) == _multiset(R.revenue_by_category(star))
