@@ -94,13 +94,6 @@ class Warehouse:
         self.ensure_layers((layer,))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {sql}")
 
-    def location(self, layer: str, table: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}").collect()
-        for r in rows:
-            if r["col_name"] == "Location":
-                return r["data_type"]
-        raise KeyError(f"{layer}.{table} has no location")
-
 
 def timed_load(layer: str, table: str, load) -> LoadResult:
     """Run ``load() -> rows`` and record status, rows and wall-clock seconds."""
