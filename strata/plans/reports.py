@@ -96,7 +96,8 @@ def products_by_category(star: StarSchema) -> DataFrame:
 def avg_cost_by_category(star: StarSchema) -> DataFrame:
     """Truncated average product cost per category, highest first.
 
-    The output column keeps the source report's name ``average_price``.
+    The output column keeps its established name ``average_price`` although it holds cost,
+    so existing dashboards keep working.
     """
     return (star.product_rows.groupBy("category").agg(truncated_avg("cost").alias("average_price"))
             .orderBy(F.col("average_price").desc_nulls_last()))
@@ -161,7 +162,7 @@ def kpi_report(star: StarSchema) -> DataFrame:
 
     The three fact sums come from one aggregate, unpivoted with ``stack``; the
     counts are one aggregate each; the single-row results are unioned. The
-    value column keeps the source report's spelling.
+    value column keeps its established spelling ``meausure_value`` for existing consumers.
     """
     fact = _fact_totals(star).selectExpr(
         "stack(3, 0, 'Total Sales', total_sales, 1, 'Total Items Sold', total_items_sold, "
