@@ -229,3 +229,36 @@ def test_quarantine_keeps_good_records(spark, run_dir):
                                                              source_schema("crm_sales_details")))
     rejected = wh.table(jobs.QUARANTINE, "crm_sales_details").collect()
     assert len(rejected) == 1 and "SO9" in rejected[0]["_malformed_record"]
+
+
+def test_rerun_after_failed_refresh_restores_the_warehouse(spark, run_dir):
+    good = write_delivery(spark, os.path.join(run_dir, "good"))
+    bad = write_delivery(spark, os.path.join(run_dir, "bad"))
+    columns = [f.name for f in source_schema("erp_loc_a101").fields]
+    # Made-up malformed record in the last-but-one source file.
+    spark.createDataFrame([("CM-1", "x")], ",".join(f"{c} string" for c in columns)) \
+        .coalesce(1).write.mode("append").option("header", "true").csv(
+            os.path.join(bad, jobs.SOURCE_FILES["erp_loc_a101"]))
+    spark.createDataFrame([("a,b,c",)], "v string").coalesce(1).write.mode("append").text(
+        os.path.join(bad, jobs.SOURCE_FILES["erp_loc_a101"]))
+    wh = Warehouse(spark, os.path.join(run_dir, "wh"))
+    with pytest.raises(jobs.LayerLoadError):
+        jobs.warehouse_refresh(spark, bad, wh, AS_OF)
+    failed = wh.table("audit", "load_audit").collect()
+    assert [r.status for r in failed][-1] == "failed" and failed[-1].table_name == "erp_loc_a101"
+    tables = [("bronze", n) for n in SOURCE_TABLES] + [("gold", "fact_sales"), ("gold", "dim_customers")]
+
+    def snapshot(wh):
+        # The layer names live in the session catalog, so read each warehouse right after its run.
+        out = {}
+        for layer, table in tables:
+            df = wh.table(layer, table)
+            out[(layer, table)] = multiset(df.drop(*[c for c in df.columns if c == "dwh_create_date"]))
+        return out
+
+    rerun = [tuple(r) for r in jobs.warehouse_refresh(spark, good, wh, AS_OF).collect()]
+    after_rerun = snapshot(wh)
+    clean = Warehouse(spark, os.path.join(run_dir, "clean"))
+    uninterrupted = [tuple(r) for r in jobs.warehouse_refresh(spark, good, clean, AS_OF).collect()]
+    assert rerun == uninterrupted
+    assert after_rerun == snapshot(clean)
