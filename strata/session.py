@@ -9,9 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Target bytes per task, for scans and for shuffle partitions after adaptive coalescing.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+    "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +25,12 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(largest_shuffle_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Shuffle partitions so the largest shuffle (the order lines) splits into tasks of about
+    ``target_bytes``; adaptive execution coalesces smaller shuffles from there."""
+    return max(1, -(-largest_shuffle_bytes // target_bytes))
+
+
 def build_session(app_name: str = "strata", master: str | None = None,
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with the recommended settings; ``conf`` entries override them.

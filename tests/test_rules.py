@@ -158,3 +158,18 @@ def test_top_n_and_ranked(spark):
     assert [r.r for r in top_n(df, "r", 5).collect()] == [9, 8, 7, 6, 5]
     assert sorted(r.r for r in top_ranked(df, "r", 5).collect()) == [5, 5, 6, 7, 8, 9]
     assert [r.r for r in top_n(df, "r", 2, ascending=True).collect()] == [1, 5]
+
+
+def test_fanout_and_key_violations(spark):
+    from strata.operators import fanout, key_violations
+    df = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,), (3,)], "k int")
+    assert sorted((r.k, r.n) for r in fanout(df, "k").collect() if r.k is not None) == [(1, 2)]
+    got = {(r.k, r.n) for r in key_violations(df, "k").collect()}
+    assert got == {(1, 2), (None, 2)}
+
+
+def test_shuffle_partitions_for_target_size():
+    from strata.session import TARGET_PARTITION_BYTES, shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 1
+    assert shuffle_partitions_for(TARGET_PARTITION_BYTES) == 1
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
