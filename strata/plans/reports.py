@@ -339,15 +339,19 @@ def customer_segments(star: StarSchema, min_lifespan_months: int = SEGMENT_MIN_L
                       vip_revenue: int = SEGMENT_VIP_REVENUE) -> DataFrame:
     """Customers grouped by buying behaviour.
 
-    Lifespan is the number of months between a customer's first and last
-    order. Customers with a lifespan of at least ``min_lifespan_months`` are
+    Lifespan is the number of calendar-month boundaries between a customer's
+    first and last order (as years are counted elsewhere: 31 January to 1
+    February is one month). Customers with a lifespan of at least ``min_lifespan_months`` are
     'VIP' when their revenue exceeds ``vip_revenue`` and 'Regular' otherwise;
     shorter histories are 'New'. Lines without a customer are left out.
     Output: one row per segment with the customers, their revenue, orders
     and average revenue per customer, largest segment first.
     """
     summary = customer_order_summary(star).filter(F.col("customer_key").isNotNull())
-    lifespan = F.months_between(F.col("last_order_date"), F.col("first_order_date"))
+    def month_index(c):
+        return F.year(c) * 12 + F.month(c)
+
+    lifespan = month_index("last_order_date") - month_index("first_order_date")
     segment = (F.when(F.col("first_order_date").isNull(), F.lit("New"))
                .when((lifespan >= min_lifespan_months) & (F.col("total_revenue") > vip_revenue), F.lit("VIP"))
                .when(lifespan >= min_lifespan_months, F.lit("Regular"))
@@ -596,3 +600,41 @@ SELECT category, total_revenue, round(total_revenue * 100.0 / sum(total_revenue)
 FROM (SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue FROM fact_sales f
       LEFT JOIN dim_products p ON p.product_key = f.product_key GROUP BY p.category) c
 ORDER BY total_revenue DESC NULLS LAST""")
+CUSTOMER_SEGMENTS_SQL = _star("""
+SELECT segment, count(*) AS total_customers, CAST(sum(total_revenue) AS BIGINT) AS total_revenue,
+  CAST(sum(total_orders) AS BIGINT) AS total_orders,
+  CAST(trunc(sum(total_revenue) / count(*)) AS BIGINT) AS avg_revenue_per_customer
+FROM (
+  SELECT customer_key, total_revenue, total_orders,
+    CASE WHEN first_order_date IS NULL THEN 'New'
+      WHEN lifespan >= 12 AND total_revenue > 5000 THEN 'VIP'
+      WHEN lifespan >= 12 THEN 'Regular' ELSE 'New' END AS segment
+  FROM (SELECT customer_key, count(DISTINCT order_number) AS total_orders,
+          sum(sales_amount) AS total_revenue, min(order_date) AS first_order_date,
+          (year(max(order_date)) * 12 + month(max(order_date)))
+            - (year(min(order_date)) * 12 + month(min(order_date))) AS lifespan
+        FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key) c
+) s
+GROUP BY segment ORDER BY total_customers DESC, segment""")
+PRODUCT_LIFECYCLE_SQL = "WITH " + STAR_CTES_SQL + """,
+versions AS (
+  SELECT prd_key, prd_id, prd_cost, prd_start_dt, prd_end_dt,
+    row_number() OVER (PARTITION BY prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id) AS seq,
+    lag(prd_cost) OVER (PARTITION BY prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id) AS prev_cost
+  FROM silver_products),
+life AS (
+  SELECT prd_key, count(*) AS versions, min(prd_start_dt) AS first_start_date,
+    max(prd_start_dt) AS last_start_date, arg_min(prd_cost, seq) AS first_cost,
+    arg_max(prd_cost, seq) AS latest_cost,
+    CAST(sum(CASE WHEN prev_cost IS NOT NULL AND prev_cost != prd_cost THEN 1 ELSE 0 END) AS BIGINT)
+      AS cost_changes,
+    bool_or(prd_end_dt IS NULL) AS is_current
+  FROM versions GROUP BY prd_key),
+sold AS (
+  SELECT sls_prd_key, min(sls_order_dt) AS first_order_date, max(sls_order_dt) AS last_order_date,
+    count(DISTINCT sls_ord_num) AS total_orders, CAST(sum(sls_quantity) AS BIGINT) AS total_items_sold,
+    CAST(sum(sls_sales) AS BIGINT) AS total_revenue
+  FROM silver_sales GROUP BY sls_prd_key)
+SELECT l.prd_key AS product_number, versions, first_start_date, last_start_date, first_cost, latest_cost,
+  cost_changes, is_current, first_order_date, last_order_date, total_orders, total_items_sold, total_revenue
+FROM life l LEFT JOIN sold s ON l.prd_key = s.sls_prd_key ORDER BY product_number"""

@@ -22,14 +22,11 @@ def test_approximate_counts_within_tolerance(spark, folder):
 
 
 def months_between(later, earlier):
-    """Spark's rule: whole months when the days of month match or both are month ends, else days / 31."""
+    """Calendar-month boundaries crossed from ``earlier`` to ``later``."""
     if later is None or earlier is None or pd.isna(later) or pd.isna(earlier):
         return float("nan")
     later, earlier = pd.Timestamp(later), pd.Timestamp(earlier)
-    whole = (later.year - earlier.year) * 12 + (later.month - earlier.month)
-    if later.day == earlier.day or (later.is_month_end and earlier.is_month_end):
-        return float(whole)
-    return whole + (later.day - earlier.day) / 31
+    return float((later.year - earlier.year) * 12 + (later.month - earlier.month))
 
 
 def test_customer_segments_against_brute_force(spark):

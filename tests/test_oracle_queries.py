@@ -56,6 +56,8 @@ CASES = {
     "sales_by_year": (R.SALES_BY_YEAR_SQL, None, "exact"),
     "customer_order_summary": (R.CUSTOMER_ORDER_SUMMARY_SQL, None, None),
     "sales_by_month": (R.SALES_BY_MONTH_SQL, None, "exact"),
+    "customer_segments": (R.CUSTOMER_SEGMENTS_SQL, None, None),
+    "product_lifecycle": (R.PRODUCT_LIFECYCLE_SQL, None, None),
     "product_yearly_performance": (R.PRODUCT_YEARLY_PERFORMANCE_SQL, None, None),
     "category_revenue_share": (R.CATEGORY_REVENUE_SHARE_SQL, None, ("total_revenue", "desc")),
     "dq_key_violations": (Q.DQ_KEY_VIOLATIONS_SQL, None, None),
