@@ -61,7 +61,8 @@ def total_products(star: StarSchema) -> DataFrame:
 
 def total_customers(star: StarSchema) -> DataFrame:
     """Customers in the dimension, buying or not (fan-out rows counted, from per-id multiplicities)."""
-    return star.customer_multiplicity.agg(F.sum("__cm").cast("long").alias("total_customers"))
+    total = F.coalesce(F.sum("__cm"), F.lit(0)).cast("long")
+    return star.customer_multiplicity.agg(total.alias("total_customers"))
 
 
 def customers_by_country(star: StarSchema) -> DataFrame:
