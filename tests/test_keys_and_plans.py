@@ -72,3 +72,20 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<prd_id:bigint,prd_key:string,prd_cost:int>" in plan
     assert "PushedFilters: [Or(IsNull(prd_cost),LessThan(prd_cost,0))]" in plan
+
+
+def test_report_scans_only_needed_sales_columns_and_aggregates_before_joins(spark):
+    df = queries.revenue_by_category(spark, sf_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    sales_scans = [line for line in plan.splitlines() if "crm_sales_details" in line]
+    assert sales_scans
+    for line in sales_scans:
+        assert "sls_ord_num" not in line and "sls_order_dt" not in line
+    # Lines are pre-aggregated (partial sums) before any join to a dimension.
+    assert "partial_sum" in plan
+
+
+def test_latest_customer_record_limits_rows_before_the_shuffle(spark):
+    df = queries.silver_customers(spark, sf_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
