@@ -17,6 +17,7 @@ from strata.plans.gold import StarSchema
 from strata.plans.silver import clean_sales
 from strata.sources.delimited import SOURCE_READ_OPTIONS
 from strata.sources.schemas import source_schema
+from strata.sources.warehouse import Warehouse
 
 SALES = "crm_sales_details"
 
@@ -59,9 +60,12 @@ def read_silver_sales(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
+LIVE = "live"
+
+
 def stream_revenue_by_category(spark: SparkSession, source_path: str, star: StarSchema,
-                               result_path: str, checkpoint: str, fmt: str = "parquet",
-                               available_now: bool = True,
+                               warehouse: Warehouse, checkpoint: str, table: str = "revenue_by_category",
+                               fmt: str = "parquet", available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep revenue per product category current as order lines arrive.
 
@@ -69,8 +73,9 @@ def stream_revenue_by_category(spark: SparkSession, source_path: str, star: Star
     ``star`` (for its category; fan-out included) and weighted by the number
     of customer dimension rows of its customer id, exactly as the sales fact
     repeats it. Running sums live in the checkpointed state store; after each
-    micro-batch the full table of totals replaces ``result_path``, so a
-    replayed batch rewrites the same totals.
+    micro-batch the full table of totals is published as a new version of
+    ``live.<table>`` in ``warehouse`` (a location swap, so readers never see
+    a partial result, and a replayed batch publishes the same totals again).
 
     The static sides are checkpointed once (in the session's checkpoint
     folder) so micro-batches do not recompute them: one row per current
@@ -86,12 +91,13 @@ def stream_revenue_by_category(spark: SparkSession, source_path: str, star: Star
     totals = weighted.groupBy("category").agg(F.sum("revenue").cast("long").alias("total_revenue"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        warehouse.replace(LIVE, table, batch)
 
     writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
     return _trigger(writer, available_now).start()
 
 
-def read_revenue_by_category(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path)
+def read_revenue_by_category(warehouse: Warehouse, table: str = "revenue_by_category") -> DataFrame:
+    """The latest published totals of :func:`stream_revenue_by_category`."""
+    return warehouse.table(LIVE, table)

@@ -9,6 +9,7 @@ import tempfile
 from strata.plans import silver as S
 from strata.plans.gold import StarSchema
 from strata.sources.schemas import source_schema
+from strata.sources.warehouse import Warehouse
 from strata.streaming import sales as streams
 from tests.conftest import sf_dir
 from tests.test_oracle_queries import LOAD_TIME
@@ -54,12 +55,13 @@ def test_revenue_stream_matches_batch_report(spark):
     folder = sf_dir("sf0.001")
     star = StarSchema.from_extracts(spark, folder, dt.date(2025, 1, 1))
     run = tempfile.mkdtemp(prefix="strata-stream-")
-    incoming, result, checkpoint = (os.path.join(run, p) for p in ("in", "out", "cp"))
+    incoming, checkpoint = (os.path.join(run, p) for p in ("in", "cp"))
+    warehouse = Warehouse(spark, os.path.join(run, "wh"))
     sales = spark.read.parquet(os.path.join(folder, "crm_sales_details.parquet"))
     left, right = sales.randomSplit([0.5, 0.5], seed=7)
     for name, part in (("wave1", left), ("wave2", right)):
         part.write.parquet(os.path.join(incoming, name))
-        streams.stream_revenue_by_category(spark, os.path.join(incoming, "*"), star, result,
+        streams.stream_revenue_by_category(spark, os.path.join(incoming, "*"), star, warehouse,
                                            checkpoint).awaitTermination()
-    got = streams.read_revenue_by_category(spark, result)
+    got = streams.read_revenue_by_category(warehouse)
     assert _multiset(got) == _multiset(R.revenue_by_category(star))
