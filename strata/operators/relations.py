@@ -25,10 +25,9 @@ def orphans(child: DataFrame, child_key: Column, parent: DataFrame, parent_key:
         .join(keys, F.col("__ck") == F.col("__pk"), "left_anti")
         .drop("__ck")
     )
-    if null_aware:
-        # At most one row, so the broadcast is bounded.
-        has_null = parent.filter(parent_key.isNull()).limit(1).select(F.lit(True).alias("__has_null"))
-        result = result.join(F.broadcast(has_null), on=F.lit(True), how="left_anti")
+    if null_aware and parent.filter(parent_key.isNull()).limit(1).count() > 0:
+        # One NULL parent key makes every NOT IN test unknown: nothing is reported.
+        return result.limit(0)
     return result
 
 
