@@ -25,9 +25,13 @@ def orphans(child: DataFrame, child_key: Column, parent: DataFrame, parent_key:
         .join(keys, F.col("__ck") == F.col("__pk"), "left_anti")
         .drop("__ck")
     )
-    if null_aware and parent.filter(parent_key.isNull()).limit(1).count() > 0:
-        # One NULL parent key makes every NOT IN test unknown: nothing is reported.
-        return result.limit(0)
+    if null_aware:
+        # NOT IN over an empty set holds for every row, NULL keys included; one
+        # NULL parent key makes every test unknown, so nothing is reported.
+        if parent.select(parent_key).limit(1).count() == 0:
+            return child
+        if parent.filter(parent_key.isNull()).limit(1).count() > 0:
+            return result.limit(0)
     return result
 
 

@@ -151,6 +151,10 @@ def test_orphans_null_rules(spark):
     parent = spark.createDataFrame([(1,), (None,)], "k int")
     assert [r.k for r in orphans(child, child.k, parent, parent.k).collect()] == [2]
     assert orphans(child, child.k, parent, parent.k, null_aware=True).count() == 0
+    empty = spark.createDataFrame([], "k int")
+    assert orphans(child, child.k, empty, empty.k, null_aware=True).count() == 3
+    no_nulls = spark.createDataFrame([(1,)], "k int")
+    assert [r.k for r in orphans(child, child.k, no_nulls, no_nulls.k, null_aware=True).collect()] == [2]
 
 
 def test_top_n_and_ranked(spark):
