@@ -82,6 +82,7 @@ def with_gapless_key(
     proxy: Column,
     bounds: Sequence[int],
     checkpoint: bool = False,
+    weights: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..N following ``order``, which must be a total order of the rows
     (rows equal in every ordering column are interchangeable).
@@ -92,11 +93,16 @@ def with_gapless_key(
     Without ``checkpoint`` the bucket sizes are counted on a second
     evaluation of ``df``. With it, the numbered rows are written once to the
     session's checkpoint folder and both the sizes and the result read them,
-    so an expensive ``df`` (joins, deduplication) runs once.
+    so an expensive ``df`` (joins, deduplication) runs once. ``weights``, a
+    frame of (``__proxy``, ``__rows``) giving how many rows of ``df`` carry
+    each proxy value, lets the sizes come from that cheaper frame instead.
     """
     bucketed = df.withColumn(_BUCKET, bucket_of(proxy, list(bounds)))
     numbered = bucketed.withColumn(_POS, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)))
-    if checkpoint:
+    if weights is not None:
+        sizes = (weights.select(bucket_of(F.col("__proxy"), list(bounds)).alias(_BUCKET), "__rows")
+                 .groupBy(_BUCKET).agg(F.sum("__rows").alias("__n")))
+    elif checkpoint:
         numbered = numbered.checkpoint(eager=True)
         sizes = numbered.groupBy(_BUCKET).agg(F.max(_POS).alias("__n"))
     else:

@@ -81,16 +81,21 @@ def customer_order():
     return [F.col(c).asc_nulls_first() for c in ("customer_id", "country", "birthdate", "gender")]
 
 
-def dim_customers(rows: DataFrame, bounds: list[int] | None, num_buckets: int = 1) -> DataFrame:
+def dim_customers(rows: DataFrame, bounds: list[int] | None, num_buckets: int = 1,
+                  multiplicity: DataFrame | None = None) -> DataFrame:
     """Number customer rows 1..N by customer id (see :func:`customer_rows`).
 
-    With ``bounds`` the rows are numbered per quantile bucket; without, by a
-    checkpointed range sort that also splits hot customers.
+    With ``bounds`` the rows are numbered per quantile bucket of the id, the
+    bucket sizes summed from ``multiplicity`` (rows per id) when given; without
+    ``bounds``, by a checkpointed range sort that also splits hot customers.
     """
     if bounds is None:
         keyed = with_gapless_key_sorted(rows, "customer_key", customer_order(), num_buckets)
     else:
-        keyed = with_gapless_key(rows, "customer_key", customer_order(), F.col("customer_id"), bounds)
+        weights = None if multiplicity is None else multiplicity.select(
+            F.col("__cid").alias("__proxy"), F.col("__cm").alias("__rows"))
+        keyed = with_gapless_key(rows, "customer_key", customer_order(), F.col("customer_id"), bounds,
+                                 weights=weights)
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
@@ -254,7 +259,7 @@ class StarSchema:
     def dim_customers(self) -> DataFrame:
         if self.checkpoint_keys:
             return dim_customers(self.customer_rows, None, self.num_buckets)
-        return dim_customers(self.customer_rows, self.customer_bounds)
+        return dim_customers(self.customer_rows, self.customer_bounds, multiplicity=self.customer_multiplicity)
 
     @cached_property
     def dim_products(self) -> DataFrame:

@@ -21,9 +21,11 @@ def test_gapless_key_equals_global_row_number(spark, seed):
             for _ in range(400)]
     df = spark.createDataFrame(rows, "id bigint, name string").repartition(5)
     order = [F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first()]
-    for buckets, checkpoint in ((1, False), (3, True), (17, False), (17, True)):
+    weights = df.groupBy(F.col("id").alias("__proxy")).agg(F.count(F.lit(1)).alias("__rows"))
+    for buckets, checkpoint, w in ((1, False, None), (3, True, None), (17, False, None), (17, True, None),
+                                   (5, False, weights)):
         bounds = quantile_bounds(df, F.col("id"), buckets)
-        keyed = with_gapless_key(df, "k", order, F.col("id"), bounds, checkpoint).collect()
+        keyed = with_gapless_key(df, "k", order, F.col("id"), bounds, checkpoint, weights=w).collect()
         keys = sorted(r.k for r in keyed)
         assert keys == list(range(1, len(rows) + 1))
         expected = sorted(rows, key=lambda r: (r[0], (r[1] is not None, r[1] or "")))
