@@ -319,6 +319,7 @@ class StarSchema:
             F.sum(F.col("sls_quantity").cast("long")).alias("units"),
             F.sum("sls_price").alias("price_sum"),
             F.count("sls_price").alias("price_count"),
+            F.count(F.lit(1)).alias("line_count"),
         )
         w = F.lit(1).cast("long")
         if product_side:

@@ -211,6 +211,14 @@ def category_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.category_revenue_share(star_schema(spark, source_dir))
 
 
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.dim_date(star_schema(spark, source_dir))
+
+
+def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.fact_orders(star_schema(spark, source_dir))
+
+
 # Data quality ---------------------------------------------------------------
 
 def _raw_and_star(spark: SparkSession, source_dir: str) -> tuple[Extracts, StarSchema]:

@@ -474,6 +474,62 @@ def category_revenue_share(star: StarSchema) -> DataFrame:
             .orderBy(F.col("total_revenue").desc_nulls_last()))
 
 
+def dim_date(star: StarSchema) -> DataFrame:
+    """Calendar dimension: one row per day from the first to the last order date.
+
+    date_key is the date as a yyyyMMdd integer; weeks start on Monday
+    (day_of_week 1) and follow ISO numbering. The calendar follows the span
+    of order dates, not the number of lines; the days are generated from the
+    one-row date range.
+    """
+    span = star.sales.agg(F.min("sls_order_dt").alias("lo"), F.max("sls_order_dt").alias("hi"))
+    days = span.filter(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
+    d = F.col("date")
+    return days.select(
+        (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).alias("date_key"),
+        "date",
+        F.year(d).alias("year"),
+        F.quarter(d).alias("quarter"),
+        F.month(d).alias("month"),
+        F.date_format(d, "MMMM").alias("month_name"),
+        F.dayofmonth(d).alias("day"),
+        (F.pmod(F.dayofweek(d) + 5, F.lit(7)) + 1).alias("day_of_week"),
+        F.date_format(d, "EEEE").alias("day_name"),
+        F.weekofyear(d).alias("week_of_year"),
+        F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+    ).orderBy("date")
+
+
+def fact_orders(star: StarSchema) -> DataFrame:
+    """Order fact: one row per (order number, customer key) of the sales fact.
+
+    Fact rows (order_lines), units and revenue of the order, its first order
+    date, last ship date and last due date. Lines without a customer keep a
+    NULL key; a customer id with several dimension rows gives one row per key.
+    Lines are pre-aggregated per (customer id, order) before the customer
+    join, with product fan-out weighted in.
+    """
+    lines = star.weighted_lines("sls_ord_num", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
+                                customer_side=False)
+    per_order = lines.groupBy("sls_cust_id", "sls_ord_num").agg(
+        _sum_weighted("line_count").alias("order_lines"),
+        _sum_weighted("units").alias("total_items_sold"),
+        _sum_weighted("revenue").alias("total_revenue"),
+        F.min("sls_order_dt").alias("order_date"),
+        F.max("sls_ship_dt").alias("shipping_date"),
+        F.max("sls_due_dt").alias("due_date"))
+    c = star.dim_customers.select(F.col("customer_id").alias("__cid"), "customer_key")
+    joined = per_order.join(c, F.col("sls_cust_id") == F.col("__cid"), "left")
+    return joined.groupBy(F.col("sls_ord_num").alias("order_number"), "customer_key").agg(
+        F.min("order_date").alias("order_date"),
+        F.max("shipping_date").alias("shipping_date"),
+        F.max("due_date").alias("due_date"),
+        F.sum("order_lines").cast("long").alias("order_lines"),
+        F.sum("total_items_sold").cast("long").alias("total_items_sold"),
+        F.sum("total_revenue").cast("long").alias("total_revenue"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), over views named as the raw extracts.
 # ---------------------------------------------------------------------------
@@ -639,3 +695,18 @@ sold AS (
 SELECT l.prd_key AS product_number, versions, first_start_date, last_start_date, first_cost, latest_cost,
   cost_changes, is_current, first_order_date, last_order_date, total_orders, total_items_sold, total_revenue
 FROM life l LEFT JOIN sold s ON l.prd_key = s.sls_prd_key ORDER BY product_number"""
+DIM_DATE_SQL = _star("""
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date,
+  CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+  strftime(d, '%B') AS month_name, CAST(day(d) AS INTEGER) AS day, CAST(isodow(d) AS INTEGER) AS day_of_week,
+  strftime(d, '%A') AS day_name, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+  dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT unnest(generate_series(CAST(min(order_date) AS TIMESTAMP), CAST(max(order_date) AS TIMESTAMP),
+        INTERVAL 1 DAY)) AS d
+      FROM fact_sales HAVING min(order_date) IS NOT NULL) t
+ORDER BY date""")
+FACT_ORDERS_SQL = _star("""
+SELECT order_number, customer_key, min(order_date) AS order_date, max(shipping_date) AS shipping_date,
+  max(due_date) AS due_date, count(*) AS order_lines, CAST(sum(quantity) AS BIGINT) AS total_items_sold,
+  CAST(sum(sales_amount) AS BIGINT) AS total_revenue
+FROM fact_sales GROUP BY order_number, customer_key""")

@@ -57,6 +57,8 @@ CASES = {
     "customer_order_summary": (R.CUSTOMER_ORDER_SUMMARY_SQL, None, None),
     "sales_by_month": (R.SALES_BY_MONTH_SQL, None, "exact"),
     "customer_segments": (R.CUSTOMER_SEGMENTS_SQL, None, None),
+    "dim_date": (R.DIM_DATE_SQL, None, "exact"),
+    "fact_orders": (R.FACT_ORDERS_SQL, None, None),
     "product_lifecycle": (R.PRODUCT_LIFECYCLE_SQL, None, None),
     "product_yearly_performance": (R.PRODUCT_YEARLY_PERFORMANCE_SQL, None, None),
     "category_revenue_share": (R.CATEGORY_REVENUE_SHARE_SQL, None, ("total_revenue", "desc")),
