@@ -178,7 +178,7 @@ REPORTS = ["customer_countries", "product_hierarchy", "order_date_range", "total
            "revenue_by_category", "revenue_by_customer", "items_by_country", "top_products_ranked",
            "bottom_products_ranked", "revenue_by_country_and_category", "sales_by_year",
            "customer_order_summary", "customer_segments", "product_lifecycle", "sales_by_month",
-           "product_yearly_performance", "category_revenue_share"]
+           "product_yearly_performance", "category_revenue_share", "dim_date", "fact_orders"]
 
 
 def test_reports_over_stored_gold_equal_lazy_reports(spark, run_dir):
