@@ -20,14 +20,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from strata.llm.storage import with_columns
+from strata.llm.storage import slices, with_columns
 
 #: How the vocabularies' authors cut texts before merging.
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Unicode's White_Space characters.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Pre-tokens remembered in each Python worker, and the longest of them.
-REMEMBERED, LONGEST = 400_000, 48
+REMEMBERED, LONGEST = 300_000, 48
 
 # Printable Latin-1 characters stand for their own byte, the others for 256 and up.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -144,7 +144,7 @@ def encode_texts(df: DataFrame, definition: str, text: str = "text", ids: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [x or "" for x in batch.column(text).to_pylist()]
             coded = [bpe.encode(x) for x in texts]
             new = {ids: pa.array(coded, pa.binary())}
@@ -163,7 +163,7 @@ def decode_ids(df: DataFrame, definition: str, ids: str = "token_ids", decoded:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             yield with_columns(batch, {decoded: pa.array([bpe.decode(x or b"") for x in batch.column(ids).to_pylist()], pa.binary())})
 
     return df.mapInArrow(decode, T.StructType([f for f in df.schema if f.name != decoded]).add(decoded, T.BinaryType()))

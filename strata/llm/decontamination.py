@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.storage import with_columns
+from strata.llm.storage import slices, with_columns
 from strata.llm.words import LETTERS_AND_DIGITS, hash_words
 
 #: Bytes of benchmark text looked for in one go; a larger benchmark takes more passes.
@@ -72,9 +72,8 @@ def word_counts(df: DataFrame, text: str, words: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = Lookup(shared.value)
         total = np.zeros(len(lookup.keys), dtype=np.int64)
-        for batch in batches:
-            for part in _parts(batch):
-                total += np.bincount(lookup.find(hash_words(part.column(0), LETTERS_AND_DIGITS).hashes)[1], minlength=len(total))
+        for batch in slices(batches):
+            total += np.bincount(lookup.find(hash_words(batch.column(0), LETTERS_AND_DIGITS).hashes)[1], minlength=len(total))
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["word", "n"])
 
@@ -85,12 +84,6 @@ def word_counts(df: DataFrame, text: str, words: np.ndarray) -> np.ndarray:
     return out
 
 
-def _parts(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """Slices that bound the working arrays."""
-    for i in range(0, batch.num_rows, rows):
-        yield batch.slice(i, rows)
-
-
 class Prefixes:
     """Windows indexed by their rarest word."""
 
@@ -167,9 +160,8 @@ def find_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", item_
 
         def mark(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             prefixes, ids = shared.value
-            for batch in batches:
-                for rows in _parts(batch):
-                    yield _marked(rows, text, prefixes, ids)
+            for batch in slices(batches):
+                yield _marked(batch, text, prefixes, ids)
 
         out = out.mapInArrow(mark, schema)
     return out

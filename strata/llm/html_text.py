@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from strata.llm.storage import with_columns
+from strata.llm.storage import slices, with_columns
 
 #: Tags that begin and end a block.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form
@@ -148,7 +148,7 @@ def extract_text(df: DataFrame, html: str = "html", text: str = "text") -> DataF
     """``df`` with the main text of every whole page; null and empty pages have an empty one. A column
     of the same name is replaced."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield with_columns(batch, {text: pa.array([main_text(x or "") for x in batch.column(html).to_pylist()], pa.string())})
 
     schema = T.StructType([f for f in df.schema if f.name != text])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.storage import stored
+from strata.llm.storage import slices, stored
 from strata.llm.words import SPACE_SEPARATED, hash_words, mix, shingle_sets
 
 #: A pair at a similarity of 0.75 shares none of the bands with a probability of about 1 in 5,000.
@@ -43,22 +43,20 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for i in range(0, whole.num_rows, 1000):
-            batch = whole.slice(i, 1000)
-            sets = shingle_sets(hash_words(batch.column("text"), SPACE_SEPARATED), size)
-            minima = np.stack([_minima(s) for s in sets])
-            bands = mix((minima[:, _PICKS].astype(np.uint64) * _WEIGHTS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-            low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint8)
-            bits = np.ascontiguousarray(low[:, ::2] | (low[:, 1::2] << 4)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(np.array([s.sum(dtype=np.uint64) for s in sets]).view(np.int64)),
-                pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets]).view(np.int64)),
-                pa.array([list(b) if len(s) else [] for b, s in zip(bands.view(np.int64), sets)], pa.list_(pa.int64())),
-                pa.array(list(bits), pa.list_(pa.int64())),
-            ], names=["id", "n_shingles", "set_a", "set_b", "bands", "bits"])
+    for batch in slices(batches):
+        sets = shingle_sets(hash_words(batch.column("text"), SPACE_SEPARATED), size)
+        minima = np.stack([_minima(s) for s in sets])
+        bands = mix((minima[:, _PICKS].astype(np.uint64) * _WEIGHTS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+        low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint8)
+        bits = np.ascontiguousarray(low[:, ::2] | (low[:, 1::2] << 4)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([
+            batch.column("id"),
+            pa.array([len(s) for s in sets], pa.int64()),
+            pa.array(np.array([s.sum(dtype=np.uint64) for s in sets]).view(np.int64)),
+            pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets]).view(np.int64)),
+            pa.array([list(b) if len(s) else [] for b, s in zip(bands.view(np.int64), sets)], pa.list_(pa.int64())),
+            pa.array(list(bits), pa.list_(pa.int64())),
+        ], names=["id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
 
 def _estimate(a: str, b: str) -> Column:
@@ -141,7 +139,7 @@ def _class_components(texts: DataFrame, signed: DataFrame, classes: DataFrame, s
     candidates = stored(buckets.select("id").distinct())
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets(hash_words(batch.column("text"), SPACE_SEPARATED), size)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "shingles"])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +32,10 @@ def with_columns(batch, new: dict):
     kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n not in new]
     kept += new.items()
     return pa.RecordBatch.from_arrays([c for _, c in kept], names=[n for n, _ in kept])
+
+
+def slices(batches: Iterable, rows: int = 1000) -> Iterator:
+    """The record batches in parts of so many rows, which bounds what a task holds at a time."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)

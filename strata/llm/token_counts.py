@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from strata.llm.bpe import ByteBPE, loaded
-from strata.llm.storage import with_columns
+from strata.llm.storage import slices, with_columns
 
 #: Characters in a segment, at least, unless the text has no place to cut.
 SEGMENT = 256
@@ -90,7 +90,7 @@ def count_tokens(df: DataFrame, definition: str, text: str = "text", tree: str =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             trees = [CountTree.of(x or "", bpe) for x in batch.column(text).to_pylist()]
             yield with_columns(batch, {"n_tokens": pa.array([t.tokens for t in trees], pa.int64()),
                                        tree: pa.array([t.sums.tobytes() for t in trees], pa.binary())})
@@ -109,7 +109,7 @@ def apply_edits(df: DataFrame, definition: str, text: str = "text", edits: str =
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             new = {text: [], tree: [], "n_tokens": [], "n_encoded": []}
             for body, changes, sums in zip(*(batch.column(c).to_pylist() for c in (text, edits, tree))):
                 counts, encoded = CountTree(np.frombuffer(sums, dtype=np.int64).reshape(-1, 2).copy()), 0
