@@ -16,7 +16,7 @@ from strata.llm.storage import stored
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules accept. A score column of the documents stays as it was."""
     model = queries.quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = quality_rules.score_quality(docs, model, score="quality score")
+    scored = stored(quality_rules.score_quality(docs, model, score="quality score"))
     return scored.where(F.col("quality score") >= queries.GOOD).select(docs.columns)
 
 

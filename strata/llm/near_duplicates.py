@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each distinct shingle set gets 128 minima. Bands of five minima propose pairs; four low bits of every
-minimum, packed into eight longs, estimate a pair's similarity by bit counts, corrected for chance
+Each distinct shingle set gets 256 minima. Bands of five minima propose pairs; four low bits of every
+minimum, packed into 16 longs, estimate a pair's similarity by bit counts, corrected for chance
 collisions; what may reach the limit is confirmed on the full sets.
 
 Groups of copies can be huge, so pairs within a band are never all written out. Equal sets are one
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from strata.llm.storage import slices, stored
 from strata.llm.words import SPACE_SEPARATED, hash_words, mix, shingle_sets
 
-#: A pair at a similarity of 0.75 shares none of the bands with a probability of about 1 in 5,000.
-MINIMA, BANDS, ROWS, BITS = 128, 64, 5, 4
-#: Estimates stray from the similarity by 0.04 (one standard deviation); five are allowed for.
-SLACK = 0.2
+#: A pair at a similarity of 0.75 shares none of the bands with a probability of about 1 in 20,000.
+MINIMA, BANDS, ROWS, BITS = 256, 40, 5, 4
+#: Estimates stray from the similarity by 0.03 (one standard deviation); more than four are allowed for.
+SLACK = 0.125
 
 _RANDOM = np.random.default_rng(20240601)
 _FACTORS = _RANDOM.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -59,20 +59,20 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         ], names=["id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
 
-def _estimate(a: str, b: str) -> Column:
-    """Similarity from two packed signatures: unequal groups of four bits are counted, and the share
-    of equal ones is freed from the 1 in 16 that agree by chance."""
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two packed signatures allow for the similarity: unequal groups of four bits are counted,
+    and the share of equal ones is freed from the 1 in 16 that agree by chance."""
     unequal = F.lit(0)
     for i in range(MINIMA * BITS // 64):
         x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
         for shift in (2, 1):
             x = x.bitwiseOR(F.shiftright(x, shift))
         unequal = unequal + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    return (1 - unequal / MINIMA - 2.0**-BITS) / (1 - 2.0**-BITS)
+    return (1 - unequal / MINIMA - 2.0**-BITS) / (1 - 2.0**-BITS) >= percent / 100 - SLACK
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose estimate is near the limit or above and whose full sets reach it."""
+    """The pairs (a, b) whose full sets reach the limit."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -84,10 +84,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    bits = lambda side: sets.select(F.col("id").alias(side), F.col("bits").alias(f"bits_{side}"))
-    likely = pairs.join(bits("a"), "a").join(bits("b"), "b").where(_estimate("bits_a", "bits_b") >= percent / 100 - SLACK).select("a", "b")
     full = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}"))
-    return likely.join(full("a"), "a").join(full("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(similar, "a long, b long")
+    return pairs.join(full("a"), "a").join(full("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(similar, "a long, b long")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -135,7 +133,7 @@ def _class_components(texts: DataFrame, signed: DataFrame, classes: DataFrame, s
     # Both reads of the keys use the one shuffle by key.
     keys = signed.select("id", "bands").join(classes, "id", "left_semi").select("id", F.explode("bands").alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    buckets = stored(keys.join(shared, "key"))
+    buckets = stored(keys.join(shared, "key").join(signed.select("id", "bits"), "id"))
     candidates = stored(buckets.select("id").distinct())
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,23 +141,23 @@ def _class_components(texts: DataFrame, signed: DataFrame, classes: DataFrame, s
             sets = shingle_sets(hash_words(batch.column("text"), SPACE_SEPARATED), size)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "shingles"])
 
-    shingles = texts.join(candidates, "id", "left_semi").mapInArrow(full, "id long, shingles binary")
-    sets = stored(shingles.join(signed.select("id", "bits"), "id"))
+    sets = stored(texts.join(candidates, "id", "left_semi").mapInArrow(full, "id long, shingles binary"))
 
     links, components = None, None
     for hub in (F.struct("id"), F.struct(F.xxhash64("id", "key"), "id")):
         placed = _placed(buckets, components)
-        hubs = placed.groupBy("key").agg(F.min_by(F.struct("id", "component"), hub).alias("hub"))
-        pairs = placed.join(hubs, "key").where("component <> hub.component").select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
+        hubs = placed.groupBy("key").agg(F.min_by(F.struct("id", "component", "bits"), hub).alias("hub")).select("key", *(F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("id", "component", "bits")))
+        near = (placed["key"] == hubs["key"]) & (F.col("component") != F.col("hub_component")) & _may_link("bits", "hub_bits", percent)
+        pairs = placed.join(hubs, near).select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b"))
         found = stored(_confirmed(pairs.distinct(), sets, percent))
         links = found if links is None else links.union(found)
         components = connected_components(links)
 
     placed = _placed(buckets, components)
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_ = stored(placed.join(mixed, "key").join(sets.select("id", "bits"), "id"))
+    open_ = stored(placed.join(mixed, "key"))
     a, b = (open_.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "bits"))) for side in "ab")
-    near = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & (_estimate("bits_a", "bits_b") >= percent / 100 - SLACK)
+    near = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & _may_link("bits_a", "bits_b", percent)
     pairs = a.join(b, (a["key"] == b["key"]) & near).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     return connected_components(links.union(stored(_confirmed(pairs, sets, percent))))
 

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import stored
+
 #: Trees and their depth, and the lasso penalty.
 TREES, DEPTH, PENALTY = 20, 3, 0.002
 #: Labelled texts that the rules are fitted on, at most about so many.
@@ -24,15 +26,15 @@ def text_statistics(text: str) -> dict[str, Column]:
     body = F.coalesce(text, F.lit(""))
     chars = F.greatest(F.length(body), F.lit(1))
     without = lambda pattern: (F.length(body) - F.length(F.regexp_replace(body, pattern, ""))) / chars
-    words = F.split(body, r"\s+")
+    spaces = F.length(body) - F.length(F.replace(body, F.lit(" ")))
     return {
         "length": F.log1p(F.length(body)),
-        "word_length": F.length(body) / F.size(words),
-        "distinct_words": F.size(F.array_distinct(words)) / F.size(words),
+        "word_length": F.length(body) / (spaces + 1),
+        "distinct_words": F.size(F.array_distinct(F.split(body, " "))) / (spaces + 1),
         "capitals": without(r"\p{Lu}+"),
         "digits": without(r"[0-9]+"),
         "signs": without(r"""[^\p{L}\p{N}\s.,;:'"()-]+"""),
-        "lines": without(r"\n+"),
+        "lines": (F.length(body) - F.length(F.replace(body, F.lit("\n")))) / chars,
     }
 
 
@@ -85,8 +87,10 @@ def fit_rules(samples: DataFrame, label: str = "label", seed: int = 1) -> RuleMo
     Without samples of both labels there are no rules and the score is constant."""
     from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
 
-    samples = samples.where(F.col(label).isin(0, 1)).withColumn(label, F.col(label).cast("double"))
+    # Every iteration reads the samples.
+    samples = stored(samples.where(F.col(label).isin(0, 1)).withColumn(label, F.col(label).cast("double")))
     counts = {row[0]: row[1] for row in samples.groupBy(label).count().collect()}
     if len(counts) < 2:
         return RuleModel({}, math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)))
@@ -95,9 +99,7 @@ def fit_rules(samples: DataFrame, label: str = "label", seed: int = 1) -> RuleMo
     forest = RandomForestClassifier(labelCol=label, numTrees=TREES, maxDepth=DEPTH, seed=seed, featureSubsetStrategy="onethird").fit(rows)
     rules = sorted(set().union(*(_paths(tree._java_obj.rootNode(), names) for tree in forest.trees)))
     marked = samples.select(label, F.array(*(holds(r).cast("double") for r in rules)).alias("held"))
-    from pyspark.ml.functions import array_to_vector
-
-    lasso = LogisticRegression(labelCol=label, regParam=PENALTY, elasticNetParam=1.0, maxIter=100)
+    lasso = LogisticRegression(labelCol=label, regParam=PENALTY, elasticNetParam=1.0, maxIter=50)
     fitted = lasso.fit(marked.select(label, array_to_vector("held").alias("features")))
     weights = fitted.coefficients.toArray().tolist()
     return RuleModel({r: w for r, w in zip(rules, weights) if w}, float(fitted.intercept))
@@ -114,7 +116,8 @@ def training_rows(df: DataFrame, labels: DataFrame, label: str, doc_id: str = "d
 
 def score_quality(df: DataFrame, model: RuleModel, text: str = "text", score: str = "score") -> DataFrame:
     """``df`` with the chance that the whole text is good, from 0 to 1; null and empty texts too.
-    A column of the same name is replaced."""
+    A column of the same name is replaced. Store the result before filtering by the score: the
+    planner would otherwise work out the statistics anew for every rule."""
     kept = [c for c in df.columns if c != score]
     statistics = F.struct(*(c.alias(n) for n, c in text_statistics(text).items()))
     rated = df.select(F.struct(*kept).alias("row"), statistics.alias("statistics")).select("row", "statistics.*")
