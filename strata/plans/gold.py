@@ -162,6 +162,18 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     )
 
 
+#: Rows up to which a measured table is sent to every executor.
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` for a broadcast join if it is counted to be small, else as it is, for a shuffled one."""
+    rows = df.limit(BROADCAST_ROWS + 1).toArrow()
+    if rows.num_rows > BROADCAST_ROWS:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows.to_pylist(), df.schema))
+
+
 class StarSchema:
     """Silver tables and the star built from them, evaluated lazily.
 
@@ -310,9 +322,12 @@ class StarSchema:
 
         Sums over the fact equal sums over these rows times ``__w``, because a
         left join repeats each line once per matching dimension row (at least
-        once). Aggregating first lets partial aggregation collapse hot keys
-        before any join shuffle.
+        once). Few keys match more than one, so the lines stay where they are:
+        only those keys are joined, and the caller groups straight to its own key.
+        With no side weighted, lines are summed up per product and customer first.
         """
+        if product_side or customer_side:
+            return self._weighted_rows(self.sales if sales is None else sales, product_side, customer_side)
         grain = ["sls_prd_key", "sls_cust_id", *extra_keys]
         lines = (self.sales if sales is None else sales).groupBy(*grain).agg(
             F.sum("sls_sales").alias("revenue"),
@@ -321,14 +336,36 @@ class StarSchema:
             F.count("sls_price").alias("price_count"),
             F.count(F.lit(1)).alias("line_count"),
         )
-        w = F.lit(1).cast("long")
+        return lines.withColumn("__w", F.lit(1).cast("long"))
+
+    def _weighted_rows(self, lines: DataFrame, product_side: bool, customer_side: bool) -> DataFrame:
+        one = F.lit(1).cast("long")
+        w = one
         if product_side:
-            lines = lines.join(self.product_multiplicity, F.col("sls_prd_key") == F.col("__pn"), "left")
-            w = w * F.coalesce(F.col("__pm"), F.lit(1).cast("long"))
+            lines = lines.join(self.repeated_products, F.col("sls_prd_key") == F.col("__pn"), "left")
+            w = w * F.coalesce(F.col("__pm"), one)
         if customer_side:
-            lines = lines.join(self.customer_multiplicity, F.col("sls_cust_id") == F.col("__cid"), "left")
-            w = w * F.coalesce(F.col("__cm"), F.lit(1).cast("long"))
-        return lines.withColumn("__w", w).drop("__pn", "__pm", "__cid", "__cm")
+            lines = lines.join(self.repeated_customers, F.col("sls_cust_id") == F.col("__cid"), "left")
+            w = w * F.coalesce(F.col("__cm"), one)
+        return (lines.withColumn("__w", w).drop("__pn", "__pm", "__cid", "__cm")
+                .withColumns({"revenue": F.col("sls_sales"), "units": F.col("sls_quantity").cast("long"),
+                              "price_sum": F.col("sls_price"), "price_count": F.col("sls_price").isNotNull().cast("long"),
+                              "line_count": one}))
+
+    @cached_property
+    def repeated_products(self) -> DataFrame:
+        """Products with more than one dimension row."""
+        return broadcast_if_small(self.product_multiplicity.filter("__pm > 1"))
+
+    @cached_property
+    def repeated_customers(self) -> DataFrame:
+        """Customers with more than one dimension row."""
+        return broadcast_if_small(self.customer_multiplicity.filter("__cm > 1"))
+
+    @property
+    def order_lines(self) -> DataFrame:
+        """Order numbers and dates of the fact; joins never add or remove any."""
+        return self.sales.select("sls_ord_num", "sls_order_dt")
 
 
 # Reference SQL (DuckDB) for the star, as common table expressions following

@@ -100,8 +100,9 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
     customer table also gets the load time. A malformed record fails its
     table and raises :class:`LayerLoadError`, stopping the layer; with
     ``quarantine`` it is instead written, with its raw text, to
-    ``quarantine.<table>`` and the good records load. See
-    :func:`~strata.sources.delimited.read_source_csv` for ``values_span_lines``.
+    ``quarantine.<table>`` and the good records load. Order lines hold no free
+    text, so their file is always split over tasks; for the others see
+    ``values_span_lines`` in :func:`~strata.sources.delimited.read_source_csv`.
     """
     stamp = loaded_at or _now()
 
@@ -109,7 +110,7 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
         def load() -> int:
             path = os.path.join(source_dir, SOURCE_FILES[name])
             df = read_source_csv(spark, path, name, keep_malformed=quarantine,
-                                 values_span_lines=values_span_lines)
+                                 values_span_lines=values_span_lines and name != "crm_sales_details")
             if quarantine:
                 bad = F.col(MALFORMED_COLUMN).isNotNull()
                 warehouse.replace(QUARANTINE, name, df.filter(bad))
@@ -211,6 +212,19 @@ class StoredStar(StarSchema):
     def fact_sales(self) -> DataFrame:
         return self.warehouse.table("gold", "fact_sales")
 
+    @property
+    def order_lines(self) -> DataFrame:
+        return self.fact_sales.select(F.col("order_number").alias("sls_ord_num"), F.col("order_date").alias("sls_order_dt"))
+
+    def weighted_lines(self, *extra_keys, product_side: bool = True, customer_side: bool = True,
+                       sales: DataFrame | None = None) -> DataFrame:
+        """Whole-fact measures come from the stored fact, which holds each repeated line."""
+        if extra_keys or sales is not None or not (product_side and customer_side):
+            return super().weighted_lines(*extra_keys, product_side=product_side, customer_side=customer_side, sales=sales)
+        return self.fact_sales.select(
+            F.col("sales_amount").alias("revenue"), F.col("quantity").cast("long").alias("units"), F.col("price").alias("price_sum"),
+            F.col("price").isNotNull().cast("long").alias("price_count"), F.lit(1).cast("long").alias("line_count"), F.lit(1).cast("long").alias("__w"))
+
     @property
     def customer_rows(self) -> DataFrame:
         return self.dim_customers

@@ -113,7 +113,7 @@ def order_date_range(star: StarSchema) -> DataFrame:
 
     Left joins never drop a line, so the fact's dates are the cleaned lines' dates.
     """
-    agg = star.sales.agg(F.min("sls_order_dt").alias("first_order_date"),
+    agg = star.order_lines.agg(F.min("sls_order_dt").alias("first_order_date"),
                          F.max("sls_order_dt").alias("last_order_date"))
     return agg.select("first_order_date", "last_order_date",
                       years_between("first_order_date", "last_order_date").cast("int").alias("years_of_sales"))
@@ -146,16 +146,12 @@ def average_price(star: StarSchema) -> DataFrame:
 
 def total_orders(star: StarSchema) -> DataFrame:
     """Distinct order numbers; joins never add or remove order numbers."""
-    return star.sales.agg(F.count_distinct("sls_ord_num").alias("total_orders"))
+    return star.order_lines.agg(F.count_distinct("sls_ord_num").alias("total_orders"))
 
 
 def approx_total_orders(star: StarSchema, rsd: float = 0.004) -> DataFrame:
     """Approximate distinct order numbers from a HyperLogLog++ sketch."""
-    return star.sales.agg(F.approx_count_distinct("sls_ord_num", rsd).alias("approx_total_orders"))
-
-
-KPI_NAMES = ("Total Sales", "Total Items Sold", "Average Price", "Total Orders", "Total Products",
-             "Total Customers")
+    return star.order_lines.agg(F.approx_count_distinct("sls_ord_num", rsd).alias("approx_total_orders"))
 
 
 def kpi_report(star: StarSchema) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,14 +61,24 @@ class Warehouse:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{self.layer_path(layer)}/{table}/v_{stamp}_{uuid.uuid4().hex[:8]}"
 
-    def point(self, layer: str, table: str, location: str) -> None:
-        """Make ``layer.table`` read ``location`` (create the entry or swap its location)."""
+    def point(self, layer: str, table: str, location: str, partitioned: bool = False) -> None:
+        """Make ``layer.table`` read ``location``.
+
+        With the same columns only the location is swapped. A table whose columns or partitions
+        changed is declared anew; its files stay, as the catalog doesn't own them.
+        """
         name = self.qualified(layer, table)
         if self.exists(layer, table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.catalog.createTable(name, path=location, source="parquet")
+            columns = self.spark.catalog.listColumns(name)
+            same = self.spark.table(name).schema.simpleString() == self.spark.read.parquet(location).schema.simpleString()
+            if same and not partitioned and not any(c.isPartition for c in columns):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=location, source="parquet")
+        if partitioned:
+            self.spark.catalog.recoverPartitions(name)
 
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as the new contents of ``layer.table``; returns rows written.
@@ -82,7 +93,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
-        self.point(layer, table, location)
+        self.point(layer, table, location, bool(partition_by))
         return int(obs.get["rows"])
 
     def create_empty(self, layer: str, table: str, schema: StructType) -> None:
@@ -107,17 +118,27 @@ def timed_load(layer: str, table: str, load) -> LoadResult:
 
 
 def describe_error(exc: BaseException) -> tuple[str, str]:
-    """A short error class and first message line, from Spark's error condition when present."""
+    """An error class, from Spark's error condition when present, and the messages of the error and
+    of everything that caused it, uncut and each once."""
     condition = getattr(exc, "getCondition", None)
     if callable(condition) and condition():
         cls = condition()
     else:
         java = getattr(exc, "java_exception", None)
         cls = java.getClass().getSimpleName() if java is not None else type(exc).__name__
-        if java is not None:
-            exc = java.getMessage() or exc
-    lines = [ln for ln in str(exc).splitlines() if ln.strip()]
-    return str(cls), (lines[0][:1000] if lines else "")
+    return str(cls), "\ncaused by: ".join(dict.fromkeys(_messages(exc)))
+
+
+def _messages(exc: BaseException) -> Iterator[str]:
+    """The error's message and those of its causes, in Python and in the JVM."""
+    yield str(exc)
+    java = getattr(exc, "java_exception", None) or getattr(exc, "_origin", None)
+    while java is not None:
+        if java.getMessage():
+            yield java.getMessage()
+        java = java.getCause()
+    if exc.__cause__ is not None:
+        yield from _messages(exc.__cause__)
 
 
 def shared_folder(spark: SparkSession) -> str | None:

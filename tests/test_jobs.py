@@ -239,7 +239,7 @@ def test_rerun_after_failed_refresh_restores_the_warehouse(spark, run_dir):
     spark.createDataFrame([("CM-1", "x")], ",".join(f"{c} string" for c in columns)) \
         .coalesce(1).write.mode("append").option("header", "true").csv(
             os.path.join(bad, jobs.SOURCE_FILES["erp_loc_a101"]))
-    spark.createDataFrame([("a,b,c",)], "v string").coalesce(1).write.mode("append").text(
+    spark.createDataFrame([(",".join(columns) + "\na,b,c",)], "v string").coalesce(1).write.mode("append").text(
         os.path.join(bad, jobs.SOURCE_FILES["erp_loc_a101"]))
     wh = Warehouse(spark, os.path.join(run_dir, "wh"))
     with pytest.raises(jobs.LayerLoadError):
