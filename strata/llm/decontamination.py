@@ -127,7 +127,7 @@ class Prefixes:
 def _union(spans: list[int], more: np.ndarray) -> list[int]:
     """Sorted, disjoint spans, each as its start and end, of all given ones."""
     out: list[int] = []
-    for a, b in sorted([*zip(spans[::2], spans[1::2]), *more.tolist()]):
+    for a, b in sorted([*zip(spans[::2], spans[1::2]), *map(tuple, more.tolist())]):
         if out and a <= out[-1]:
             out[-1] = max(out[-1], b)
         else:

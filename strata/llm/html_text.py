@@ -42,6 +42,9 @@ SHORT, LONG = 70, 200
 SOME_STOPS, MANY_STOPS, LINKED = 0.30, 0.32, 0.2
 
 
+_CUT_OFF = re.compile(r"<[a-zA-Z/!?][^<>]*$")
+
+
 class Block(NamedTuple):
     text: str
     linked: int
@@ -136,9 +139,13 @@ def labels(blocks: list[Block]) -> list[bool]:
 
 
 def main_text(html: str) -> str:
-    """The main blocks of a page in order, one on each line."""
+    """The main blocks of a page in order, one on each line. A tag or comment that the page's end cuts
+    off is no text."""
+    opened = html.rfind("<!--")
+    if opened >= 0 and "-->" not in html[opened:]:
+        html = html[:opened]
     page = _Blocks()
-    page.feed(html)
+    page.feed(_CUT_OFF.sub("", html))
     page.close()
     page.flush()
     return "\n".join(b.text for b, kept in zip(page.blocks, labels(page.blocks)) if kept)

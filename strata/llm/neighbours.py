@@ -23,8 +23,8 @@ from strata.llm.storage import stored
 
 #: Lines projected on, and the share of windows a row must fall into.
 LINES, SHARE = 64, 0.75
-#: Windows widen by this factor until at least this share of a block's rows are candidates.
-WIDER, CANDIDATES = 1.15, 0.25
+#: Windows first hold this share of unrelated rows, then widen by this factor until at least this share of a block's rows are candidates.
+FIRST, WIDER, CANDIDATES = 0.65, 1.06, 0.25
 #: Rows in a block of the index and of the queries, on average.
 INDEX_BLOCK, QUERY_BLOCK = 8192, 4096
 _PACKED = "block int, ids binary, vectors binary"
@@ -56,25 +56,35 @@ class Index:
         self.lines = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, LINES))
         added = np.sqrt(np.maximum(0, length**2 - (vectors**2).sum(axis=1)))
         places = vectors @ self.lines[:-1] + np.outer(added, self.lines[-1])
+        half = len(ids) // 2
+        apart = np.abs(places[:half] - places[half : 2 * half])
+        #: Wide enough for most rows that have nothing to do with a query.
+        self.width = float(np.quantile(apart, FIRST)) if half else length
         self.order = np.argsort(places, axis=0).T.copy()
         self.places = np.sort(places, axis=0).T.copy()
 
     def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
         """Rows that collide with the query in most windows: ``least`` of them or more, if there are."""
         centres = (query * (self.length / np.linalg.norm(query))) @ self.lines[:-1]
-        counts = np.zeros(len(self.ids), dtype=np.uint8)
-        low = high = [int(np.searchsorted(p, c)) for p, c in zip(self.places, centres)]
-        width, wanted = self.length, min(least, len(self.ids))
-        while True:
-            lows = [int(np.searchsorted(p, c - width)) for p, c in zip(self.places, centres)]
-            highs = [int(np.searchsorted(p, c + width, side="right")) for p, c in zip(self.places, centres)]
+        wanted, width = min(least, len(self.ids)), max(self.width, 1e-9 * self.length)
+        low, high = self._windows(centres, width)
+        counts = np.full(len(self.ids), LINES, dtype=np.uint8)
+        for line, a, b in zip(self.order, low, high):  # less is outside the first windows than inside
+            counts[line[:a]] -= 1
+            counts[line[b:]] -= 1
+        while len(found := np.flatnonzero(counts >= SHARE * LINES)) < wanted:
+            width *= WIDER
+            lows, highs = self._windows(centres, width)
             for line, a, b, c, d in zip(self.order, lows, low, high, highs):
                 counts[line[a:b]] += 1
                 counts[line[c:d]] += 1
-            found = np.flatnonzero(counts >= SHARE * LINES)
-            if len(found) >= wanted:
-                return found
-            low, high, width = lows, highs, width * WIDER
+            low, high = lows, highs
+        return found
+
+    def _windows(self, centres: np.ndarray, width: float) -> tuple[list[int], list[int]]:
+        """Where the windows of that half width begin and end on each line."""
+        ends = [p.searchsorted((c - width, c + width)) for p, c in zip(self.places, centres.tolist())]
+        return [int(a) for a, _ in ends], [int(b) for _, b in ends]
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the k best candidates but the query itself."""
