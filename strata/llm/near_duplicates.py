@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each distinct shingle set gets 256 minima. Bands of five minima propose pairs; four low bits of every
-minimum, packed into 16 longs, estimate a pair's similarity by bit counts, corrected for chance
+Each distinct shingle set gets 512 minima. Bands of five minima propose pairs; four low bits of every
+minimum, packed into 32 longs, estimate a pair's similarity by bit counts, corrected for chance
 collisions; what may reach the limit is confirmed on the full sets.
 
 Groups of copies can be huge, so pairs within a band are never all written out. Equal sets are one
@@ -22,9 +22,9 @@ from strata.llm.storage import slices, stored
 from strata.llm.words import SPACE_SEPARATED, hash_words, mix, shingle_sets
 
 #: A pair at a similarity of 0.75 shares none of the bands with a probability of about 1 in 20,000.
-MINIMA, BANDS, ROWS, BITS = 256, 40, 5, 4
-#: Estimates stray from the similarity by 0.03 (one standard deviation); more than four are allowed for.
-SLACK = 0.125
+MINIMA, BANDS, ROWS, BITS = 512, 40, 5, 4
+#: Estimates stray from the similarity by 0.02 (one standard deviation); more than four are allowed for.
+SLACK = 0.088
 
 _RANDOM = np.random.default_rng(20240601)
 _FACTORS = _RANDOM.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -155,10 +155,12 @@ def _class_components(texts: DataFrame, signed: DataFrame, classes: DataFrame, s
 
     placed = _placed(buckets, components)
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_ = stored(placed.join(mixed, "key"))
-    a, b = (open_.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "bits"))) for side in "ab")
+    open_ = stored(placed.join(mixed, "key").join(signed.select("id", "bands"), "id"))
+    a, b = (open_.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "bits", "bands"))) for side in "ab")
     near = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & _may_link("bits_a", "bits_b", percent)
-    pairs = a.join(b, (a["key"] == b["key"]) & near).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    # A pair that shares several bands comes from the first of them.
+    once = a["key"] == F.array_min(F.array_intersect("bands_a", "bands_b"))
+    pairs = a.join(b, (a["key"] == b["key"]) & near & once).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     return connected_components(links.union(stored(_confirmed(pairs, sets, percent))))
 
 
