@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import prefer, product_number
-from strata.operators import date_string_proxy, quantile_bounds, with_gapless_key, with_gapless_key_sorted
+from strata.operators import date_string_proxy, quantile_bounds, string_proxy, with_gapless_key, with_gapless_key_sorted
 from strata.plans import silver as S
 from strata.sources.extracts import Extracts
 
@@ -137,6 +137,27 @@ def dim_products(rows: DataFrame, bounds: list[int] | None, num_buckets: int = 1
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
+def _numbered_by(rows: DataFrame, name: str, column: str) -> DataFrame:
+    """``rows`` after a key 1..N in the code point order of a text column."""
+    order = [F.col(c).asc_nulls_first() for c in (column, *(c for c in rows.columns if c != column))]
+    proxy = string_proxy(F.col(column))
+    bounds = quantile_bounds(rows, proxy, default_buckets(rows.sparkSession))
+    return with_gapless_key(rows, name, order, proxy, bounds).select(name, *rows.columns)
+
+
+def dim_location(locations: DataFrame) -> DataFrame:
+    """One row per country of the cleaned locations; customers without a country match none."""
+    countries = locations.select(F.col("cntry").alias("country")).where("country IS NOT NULL").distinct()
+    return _numbered_by(countries, "location_key", "country")
+
+
+def dim_category(categories: DataFrame) -> DataFrame:
+    """One row per product subcategory, with its category and maintenance flag."""
+    rows = categories.select(F.col("id").alias("category_id"), F.col("cat").alias("category"),
+                             F.col("subcat").alias("subcategory"), "maintenance")
+    return _numbered_by(rows, "category_key", "category_id")
+
+
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every cleaned order line with the surrogate keys of its current dimension rows.
 

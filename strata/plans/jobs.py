@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from strata.plans import reports as R
 from strata.plans import silver as S
 from strata.plans.gold import StarSchema, fact_sales
+from strata.plans.order_lines import with_reasons
 from strata.sources.delimited import (
     MALFORMED_COLUMN,
     export_csv,
@@ -72,9 +73,9 @@ def _now() -> dt.datetime:
 # ---------------------------------------------------------------------------
 
 def create_layer_tables(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Create the three layers and empty bronze tables with the declared source schemas.
+    """Create the three layers and their bronze and silver tables, empty, with the columns that loads give them.
 
-    Rerunning recreates each table, which is also how a schema change is applied.
+    Tables of an older layout are replaced, which is how a schema change is applied.
     """
     warehouse.ensure_layers()
     for name in SOURCE_TABLES:
@@ -82,6 +83,9 @@ def create_layer_tables(spark: SparkSession, warehouse: Warehouse) -> None:
         if name == "crm_cust_info":
             schema = schema.add(LOAD_TIME_COLUMN, "timestamp_ntz")
         warehouse.create_empty("bronze", name, schema)
+    transforms = silver_transforms(dt.date.today(), _now())
+    for table, name in SILVER_SOURCES.items():
+        warehouse.create_empty("silver", name, transforms[table](spark.createDataFrame([], source_schema(name))).schema)
 
 
 # ---------------------------------------------------------------------------
@@ -169,6 +173,22 @@ def stored_silver(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {table: warehouse.table("silver", src) for table, src in SILVER_SOURCES.items()}
 
 
+TRUSTED = "trusted"
+
+
+def quarantine_sales(warehouse: Warehouse, silver: dict[str, DataFrame]) -> DataFrame:
+    """Split cleaned order lines into ``trusted.sales`` and ``quarantine.sales``, the latter with the
+    reasons (see :func:`~strata.plans.order_lines.with_reasons`); returns the quarantined lines.
+
+    ``silver`` holds the silver tables by transform name. A rerun replaces both tables.
+    """
+    judged = with_reasons(silver["silver_sales"], silver["silver_products"], silver["silver_customers"])
+    sound = F.size("reasons") == 0
+    warehouse.replace(TRUSTED, "sales", judged.where(sound).drop("reasons"))
+    warehouse.replace(QUARANTINE, "sales", judged.where(~sound))
+    return warehouse.table(QUARANTINE, "sales")
+
+
 # ---------------------------------------------------------------------------
 # Gold
 # ---------------------------------------------------------------------------
@@ -299,9 +319,11 @@ def write_customer_table(df: DataFrame, path: str) -> None:
     empty.write.mode("errorifexists").partitionBy(CHANGE_SET).parquet(os.path.join(path, CHANGES_FOLDER))
 
 
-def read_customer_table(spark: SparkSession, path: str) -> DataFrame:
+def read_customer_table(spark: SparkSession, path: str, ids: DataFrame | None = None) -> DataFrame:
     """The current customers: per cst_id the newest record over the base and every change set.
 
+    With ``ids``, only customers whose cst_id it holds are resolved.
+
     Among equally new records the later change set wins (merges only append
     strictly newer records, so this only orders exact re-deliveries).
     """
@@ -309,6 +331,8 @@ def read_customer_table(spark: SparkSession, path: str) -> DataFrame:
     changes = (spark.read.schema(base.schema.add(CHANGE_SET, "long"))
                .parquet(os.path.join(path, CHANGES_FOLDER)))
     rows = base.withColumn(CHANGE_SET, F.lit(0).cast("long")).unionByName(changes)
+    if ids is not None:
+        rows = rows.join(ids, "cst_id", "left_semi")
     w = Window.partitionBy("cst_id").orderBy(F.col("cst_create_date").desc_nulls_last(),
                                              F.col(CHANGE_SET).desc())
     return (rows.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1)
@@ -330,7 +354,7 @@ def merge_customer_batch(spark: SparkSession, path: str, batch: DataFrame,
     """
     stamp = loaded_at or _now()
     incoming = S.clean_customers(batch, stamp)
-    current = read_customer_table(spark, path).select(
+    current = read_customer_table(spark, path, batch.select(F.col("cst_id").cast("long").alias("cst_id"))).select(
         F.col("cst_id").alias("__cid"), F.col("cst_create_date").alias("__date"))
     new_date, old_date = F.col("cst_create_date"), F.col("__date")
     wins = (F.col("__cid").isNull()

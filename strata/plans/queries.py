@@ -13,6 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans import gold as G
+from strata.plans import order_lines
 from strata.plans import quality as Q
 from strata.plans import reports as R
 from strata.plans.gold import StarSchema
@@ -316,3 +318,18 @@ def dq_fact_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     raw, star = _raw_and_star(spark, source_dir)
     return Q.dq_scorecard(raw, star, reporting_date(spark))
+
+
+# Further dimensions and order lines ------------------------------------------
+
+def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    return G.dim_location(star_schema(spark, source_dir).locations)
+
+
+def dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return G.dim_category(star_schema(spark, source_dir).categories)
+
+
+def sales_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, star = _raw_and_star(spark, source_dir)
+    return order_lines.sales_margin(star.sales, raw.products)

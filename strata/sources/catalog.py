@@ -6,7 +6,10 @@ returned as a small DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.sources.warehouse import LAYERS
 
@@ -41,3 +44,14 @@ def list_columns(spark: SparkSession, table_name: str, layers=LAYERS) -> DataFra
         for pos, c in enumerate(spark.catalog.listColumns(f"{layer}.{table_name}"), start=1):
             rows.append((layer, table_name, c.name, pos, c.dataType, "YES" if c.nullable else "NO"))
     return spark.createDataFrame(rows, COLUMNS_SCHEMA)
+
+
+def filled_columns(spark: SparkSession, layer: str, tables: Iterable[str]) -> DataFrame:
+    """Columns of the tables as the catalog declares them, with how many rows hold a value in each."""
+    rows = []
+    for table in tables:
+        name = f"{layer}.{table}"
+        columns = spark.catalog.listColumns(name)
+        filled = spark.table(name).agg(*(F.count(F.col(f"`{c.name}`")) for c in columns)).first()
+        rows += [(table, c.name, pos, c.dataType, n) for pos, (c, n) in enumerate(zip(columns, filled), start=1)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, ordinal_position int, data_type string, filled_values bigint")

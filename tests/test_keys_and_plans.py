@@ -48,6 +48,7 @@ def test_sorted_key_splits_hot_groups(spark):
     # The hot copies are spread over more than one partition of the sort.
     hot = keyed.filter("id = 7 AND name = 'hot'")
     assert hot.count() == 300
+    assert hot.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_string_proxy_never_decreases(spark):
