@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -214,7 +215,12 @@ def build_gold(spark: SparkSession, warehouse: Warehouse) -> list[LoadResult]:
 
 
 class StoredStar(StarSchema):
-    """A star whose dimensions and fact are the published gold tables."""
+    """A star read from the published gold tables alone.
+
+    Its lines are the stored fact's rows, which the dimensions' surrogate keys join: where a report
+    matches product numbers or customer ids, it meets those keys. Each matches one dimension row, so
+    no line needs a weight.
+    """
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse):
         super().__init__(spark, stored_silver(warehouse), {})
@@ -222,28 +228,30 @@ class StoredStar(StarSchema):
 
     @property
     def dim_customers(self) -> DataFrame:
-        return self.warehouse.table("gold", "dim_customers")
+        return self.warehouse.table("gold", "dim_customers").withColumn("customer_id", F.col("customer_key"))
 
     @property
     def dim_products(self) -> DataFrame:
-        return self.warehouse.table("gold", "dim_products")
+        return self.warehouse.table("gold", "dim_products").withColumn("product_number", F.col("product_key"))
 
     @property
     def fact_sales(self) -> DataFrame:
         return self.warehouse.table("gold", "fact_sales")
 
     @property
-    def order_lines(self) -> DataFrame:
-        return self.fact_sales.select(F.col("order_number").alias("sls_ord_num"), F.col("order_date").alias("sls_order_dt"))
+    def sales(self) -> DataFrame:
+        return self.fact_sales.select(
+            F.col("order_number").alias("sls_ord_num"), F.col("product_key").alias("sls_prd_key"), F.col("customer_key").alias("sls_cust_id"),
+            F.col("order_date").alias("sls_order_dt"), F.col("shipping_date").alias("sls_ship_dt"), F.col("due_date").alias("sls_due_dt"),
+            F.col("sales_amount").alias("sls_sales"), F.col("quantity").alias("sls_quantity"), F.col("price").alias("sls_price"))
 
     def weighted_lines(self, *extra_keys, product_side: bool = True, customer_side: bool = True,
                        sales: DataFrame | None = None) -> DataFrame:
-        """Whole-fact measures come from the stored fact, which holds each repeated line."""
-        if extra_keys or sales is not None or not (product_side and customer_side):
-            return super().weighted_lines(*extra_keys, product_side=product_side, customer_side=customer_side, sales=sales)
-        return self.fact_sales.select(
-            F.col("sales_amount").alias("revenue"), F.col("quantity").cast("long").alias("units"), F.col("price").alias("price_sum"),
-            F.col("price").isNotNull().cast("long").alias("price_count"), F.lit(1).cast("long").alias("line_count"), F.lit(1).cast("long").alias("__w"))
+        return self._weighted_rows(self.sales if sales is None else sales, False, False)
+
+    @property
+    def customer_multiplicity(self) -> DataFrame:
+        return self.dim_customers.select(F.col("customer_key").alias("__cid"), F.lit(1).cast("long").alias("__cm"))
 
     @property
     def customer_rows(self) -> DataFrame:
@@ -254,6 +262,32 @@ class StoredStar(StarSchema):
         return self.dim_products
 
 
+PUBLISHED_REPORTS = {
+    "kpi_report": R.kpi_report,
+    "sales_by_year": R.sales_by_year,
+    "revenue_by_category": R.revenue_by_category,
+    "revenue_by_country_and_category": R.revenue_by_country_and_category,
+    "customer_order_summary": R.customer_order_summary,
+}
+
+
+def publish_reports(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Store the reports that BI tools read as gold tables, computed from the published star.
+
+    A rerun replaces them. Returns each report's rows and total revenue, read back from gold.
+    """
+    star = StoredStar(spark, warehouse)
+    for name, report in PUBLISHED_REPORTS.items():
+        warehouse.replace("gold", name, report(star))
+
+    def summary(name: str) -> DataFrame:
+        stored = warehouse.table("gold", name)
+        revenue = F.when(F.col("measure_name") == "Total Sales", F.col("meausure_value")) if name == "kpi_report" else F.col("total_revenue")
+        return stored.agg(F.lit(name).alias("object_name"), F.count(F.lit(1)).alias("rows"), F.sum(revenue).alias("total_revenue"))
+
+    return reduce(DataFrame.unionByName, map(summary, PUBLISHED_REPORTS))
+
+
 def gold_summary(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     rows = [(r.table_name, r.rows_loaded) for r in results]
     order = {name: i for i, name in enumerate(GOLD_OBJECTS)}

@@ -57,3 +57,34 @@ def with_reasons(sales: DataFrame, products: DataFrame, customers: DataFrame) ->
     return (sales.join(products.select(F.col("prd_key").alias("__pn")).distinct(), F.col("sls_prd_key") == F.col("__pn"), "left")
             .join(customers.select(F.col("cst_id").alias("__cid")).distinct(), F.col("sls_cust_id") == F.col("__cid"), "left")
             .select(*sales.columns, reasons.alias("reasons")))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how far that exceeds chance.
+
+    Products of an order count once, whatever their lines and quantities. ``lift`` is the pair's
+    orders over those expected if products were bought independently. A pair shows once, the product
+    first in code point order as ``product_a``; lines without an order number are left out.
+    """
+    lines = lines.where("sls_ord_num IS NOT NULL")
+    baskets = lines.groupBy("sls_ord_num").agg(F.sort_array(F.collect_set("sls_prd_key")).alias("products"))
+    orders = lines.agg(F.count_distinct("sls_ord_num")).scalar()
+    sold = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = (baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+             .select("product_a", F.explode(F.expr("slice(products, at + 2, size(products))")).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    return (pairs.join(sold.select(F.col("product").alias("product_a"), F.col("orders").alias("__a")), "product_a")
+            .join(sold.select(F.col("product").alias("product_b"), F.col("orders").alias("__b")), "product_b")
+            .select("product_a", "product_b", "orders_together",
+                    (F.col("orders_together").cast("double") * orders / (F.col("__a").cast("double") * F.col("__b"))).alias("lift")))
+
+
+# Reference SQL (DuckDB), over views named as the raw extracts.
+BOUGHT_TOGETHER_SQL = """
+WITH items AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM crm_sales_details WHERE sls_prd_key IS NOT NULL),
+sold AS (SELECT p, count(*) AS n FROM items GROUP BY p),
+pairs AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders_together
+          FROM items a JOIN items b ON a.o = b.o AND a.p < b.p GROUP BY ALL)
+SELECT product_a, product_b, orders_together,
+  CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT sls_ord_num) FROM crm_sales_details) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN sold a ON a.p = product_a JOIN sold b ON b.p = product_b"""

@@ -333,3 +333,11 @@ def dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     raw, star = _raw_and_star(spark, source_dir)
     return order_lines.sales_margin(star.sales, raw.products)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_lines.bought_together(Extracts(spark, source_dir).sales)
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.customer_retention(star_schema(spark, source_dir))

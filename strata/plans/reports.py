@@ -369,8 +369,9 @@ def product_lifecycle(star: StarSchema) -> DataFrame:
     often the cost changed between consecutive versions, whether a version is
     current, and from the order lines the first and last order date, orders,
     units and revenue (NULL sales measures for products that never sold).
+    Gold holds current versions only, so this report reads the silver tables.
     """
-    versions = star.products.select("prd_key", "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt")
+    versions = star.silver["silver_products"].select("prd_key", "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt")
     w = Window.partitionBy("prd_key").orderBy(F.col("prd_start_dt").asc_nulls_first(), "prd_id")
     changed = (F.lag("prd_cost").over(w).isNotNull() & (F.lag("prd_cost").over(w) != F.col("prd_cost"))).cast("int")
     life = (versions.withColumn("__changed", changed)
@@ -384,7 +385,7 @@ def product_lifecycle(star: StarSchema) -> DataFrame:
                 F.sum("__changed").cast("long").alias("cost_changes"),
                 F.max(F.col("prd_end_dt").isNull().cast("int")).cast("boolean").alias("is_current"),
             ))
-    sold = star.sales.groupBy("sls_prd_key").agg(
+    sold = star.silver["silver_sales"].groupBy("sls_prd_key").agg(
         F.min("sls_order_dt").alias("first_order_date"),
         F.max("sls_order_dt").alias("last_order_date"),
         F.count_distinct("sls_ord_num").alias("total_orders"),
@@ -526,6 +527,25 @@ def fact_orders(star: StarSchema) -> DataFrame:
         F.sum("total_revenue").cast("long").alias("total_revenue"))
 
 
+def customer_retention(star: StarSchema) -> DataFrame:
+    """How many customers of each first-order month ordered again, by months since then.
+
+    Customer keys count, so an id with several dimension rows counts once per row. Lines without a
+    known customer or an order date are left out, and so are months in which none of a cohort ordered.
+    """
+    month = F.trunc("sls_order_dt", "month")
+    active = star.sales.where("sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL").select("sls_cust_id", month.alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("sls_cust_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = (active.withColumn("cohort_month", cohort)
+              .join(star.customer_multiplicity, F.col("sls_cust_id") == F.col("__cid"))
+              .groupBy("cohort_month", since.alias("months_since_first")).agg(F.sum("__cm").alias("active_customers")))
+    everyone = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (counts.withColumn("cohort_customers", everyone)
+            .select("cohort_month", "months_since_first", "cohort_customers", "active_customers",
+                    (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), over views named as the raw extracts.
 # ---------------------------------------------------------------------------
@@ -706,3 +726,13 @@ SELECT order_number, customer_key, min(order_date) AS order_date, max(shipping_d
   max(due_date) AS due_date, count(*) AS order_lines, CAST(sum(quantity) AS BIGINT) AS total_items_sold,
   CAST(sum(sales_amount) AS BIGINT) AS total_revenue
 FROM fact_sales GROUP BY order_number, customer_key""")
+CUSTOMER_RETENTION_SQL = _star("""
+SELECT cohort_month, CAST(date_diff('month', cohort_month, order_date) AS INTEGER) AS months_since_first,
+  any_value(cohort_customers) AS cohort_customers, count(DISTINCT customer_key) AS active_customers,
+  count(DISTINCT customer_key) / any_value(cohort_customers) AS retention_rate
+FROM fact_sales JOIN (
+  SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_customers
+  FROM (SELECT customer_key, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+        FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key HAVING min(order_date) IS NOT NULL) f
+) c USING (customer_key)
+WHERE order_date IS NOT NULL GROUP BY 1, 2""")

@@ -35,21 +35,26 @@ class LoadResult:
 
 
 class Warehouse:
-    """A warehouse rooted at ``root`` (a folder every executor can reach)."""
+    """A warehouse rooted at ``root`` (a folder every executor can reach).
 
-    def __init__(self, spark: SparkSession, root: str):
+    Layers are databases of the session's catalog. ``prefix`` goes before their names, so that
+    several warehouses can share a catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.prefix = prefix
 
     def layer_path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
 
     def ensure_layers(self, layers=LAYERS) -> None:
         for layer in layers:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.layer_path(layer)}'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION '{self.layer_path(layer)}'")
 
     def qualified(self, layer: str, table: str) -> str:
-        return f"{layer}.{table}"
+        return f"{self.prefix}{layer}.{table}"
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))

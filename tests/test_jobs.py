@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import jobs
 from strata.sources.extracts import Extracts
@@ -178,7 +179,7 @@ REPORTS = ["customer_countries", "product_hierarchy", "order_date_range", "total
            "revenue_by_category", "revenue_by_customer", "items_by_country", "top_products_ranked",
            "bottom_products_ranked", "revenue_by_country_and_category", "sales_by_year",
            "customer_order_summary", "customer_segments", "product_lifecycle", "sales_by_month",
-           "product_yearly_performance", "category_revenue_share", "dim_date", "fact_orders"]
+           "product_yearly_performance", "category_revenue_share", "dim_date", "fact_orders", "customer_retention"]
 
 
 def test_reports_over_stored_gold_equal_lazy_reports(spark, run_dir):
@@ -197,6 +198,25 @@ def test_reports_over_stored_gold_equal_lazy_reports(spark, run_dir):
     assert multiset(wh.table("gold", "fact_sales")) == multiset(lazy.fact_sales)
 
 
+def test_published_reports_follow_the_stored_fact(spark, run_dir):
+    folder = sf_dir("sf0.001")
+    wh = Warehouse(spark, os.path.join(run_dir, "wh"), prefix="bi_")
+    raw = Extracts(spark, folder)
+    jobs.load_silver(spark, wh, AS_OF, bronze={n: raw[n] for n in SOURCE_TABLES})
+    jobs.build_gold(spark, wh)
+    total = wh.table("gold", "fact_sales").selectExpr("sum(sales_amount)").first()[0]
+    before = jobs.publish_reports(spark, wh).collect()
+    assert {r.object_name for r in before} == set(jobs.PUBLISHED_REPORTS)
+    assert {r.total_revenue for r in before} == {total}
+    # Publishing again replaces the reports, and they follow the fact.
+    assert jobs.publish_reports(spark, wh).collect() == before
+    doubled = wh.table("gold", "fact_sales").withColumn("sales_amount", F.col("sales_amount") * 2)
+    wh.replace("gold", "fact_sales", doubled)
+    after = jobs.publish_reports(spark, wh).collect()
+    assert {r.total_revenue for r in after} == {2 * total}
+    assert [r.rows for r in after] == [r.rows for r in before]
+
+
 def test_group_totals_add_up(spark):
     from strata.plans import queries
     folder = sf_dir("sf0.01")

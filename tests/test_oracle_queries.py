@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from strata.plans import gold as G
+from strata.plans import order_lines
 from strata.plans import quality as Q
 from strata.plans import queries
 from strata.plans import reports as R
@@ -59,6 +60,8 @@ CASES = {
     "customer_segments": (R.CUSTOMER_SEGMENTS_SQL, None, None),
     "dim_date": (R.DIM_DATE_SQL, None, "exact"),
     "fact_orders": (R.FACT_ORDERS_SQL, None, None),
+    "customer_retention": (R.CUSTOMER_RETENTION_SQL, None, None),
+    "products_bought_together": (order_lines.BOUGHT_TOGETHER_SQL, None, None),
     "product_lifecycle": (R.PRODUCT_LIFECYCLE_SQL, None, None),
     "product_yearly_performance": (R.PRODUCT_YEARLY_PERFORMANCE_SQL, None, None),
     "category_revenue_share": (R.CATEGORY_REVENUE_SHARE_SQL, None, ("total_revenue", "desc")),
