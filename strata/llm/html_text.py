@@ -3,7 +3,7 @@
 A page is cut into blocks at block-level tags. Length, the share of its text in links and the share of
 stop words decide about each block; short or doubtful ones stay open at first and then take the label
 of the nearest decided neighbours. Parts that markup names as no content, such as menus, are left out
-before, and inside an article a long block needs no stop words.
+before unless they hold an article, and inside an article a long block needs no stop words.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ LEFT_OUT = frozenset("""aside button canvas datalist dialog footer form head ifr
 template textarea title""".split())
 #: Tags without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Names in class, id or role attributes that mark a part as no main text.
-NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar
-|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
+#: Classes, ids and roles that mark a part as no main text.
+NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments comment-list comments-area consent cookie
+cookies cookie-banner cookie-consent cookie-notice disqus disqus_thread footer masthead menu modal nav navbar navigation newsletter notice
+pagination popup promo related replies share share-buttons sharing sidebar social social-links sponsored subscribe toolbar widget""".split())
+#: Block-level tags whose id is no name but an anchor, made from a title.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they this to was
 we were what which who will with you aber als am auch auf aus bei das dem den der des die ein eine einen einer es für hat ich im ist mit nicht noch
@@ -51,39 +54,68 @@ class Block(NamedTuple):
     article: bool
 
 
+class _Named:
+    """A part whose name marks it as no main text, which holds unless an article is found in it."""
+
+    left_out = True
+
+
+def _is_named(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether one of the classes, or the whole id or role, is a listed name."""
+    if tag in ("html", "body", "main", "article"):
+        return False
+    names = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
+    whole = [names.get("role", "").strip(), names.get("id", "").strip() if tag in BLOCKS - HEADINGS else ""]
+    return not NAMES.isdisjoint(names.get("class", "").split() + whole)
+
+
 class _Blocks(HTMLParser):
-    """Collects the blocks of a page outside the parts left out."""
+    """Collects the pieces of a page's blocks outside the parts left out."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool]] = []
-        self.hidden = self.links = self.articles = self.linked = 0
-        self.parts: list[str] = []
+        self.found: list[tuple[list[tuple[str, bool, tuple[_Named, ...]]], bool]] = []
+        self.open: list[tuple[str, bool, tuple[_Named, ...]]] = []
+        self.hidden = self.links = self.articles = 0
+        self.named: tuple[_Named, ...] = ()
+        self.parts: list[tuple[str, bool, tuple[_Named, ...]]] = []
 
     def flush(self) -> None:
-        if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, self.linked, self.articles > 0))
-        self.parts, self.linked = [], 0
+        if self.parts:
+            self.found.append((self.parts, self.articles > 0))
+        self.parts = []
+
+    def blocks(self) -> list[Block]:
+        """The blocks, once the whole page is read and it is known which named parts hold an article."""
+        out = []
+        for parts, article in self.found:
+            kept = [(data, link) for data, link, named in parts if not any(n.left_out for n in named)]
+            if text := " ".join("".join(data for data, _ in kept).split()):
+                out.append(Block(text, sum(len(data) for data, link in kept if link), article))
+        return out
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
         elif tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", False, ()))
         if tag in VOID:
             return
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self.close_last()
-        named = tag not in ("html", "body", "main", "article") and any(k in ("class", "id", "role") and v and NAMES.search(v) for k, v in attrs)
-        out = tag in LEFT_OUT or named or tag == "header" and not self.articles
-        self.open.append((tag, out))
+        out = tag in LEFT_OUT or tag == "header" and not self.articles
+        self.open.append((tag, out, self.named))
         self.hidden += out
         self.links += tag == "a"
-        self.articles += tag in ("article", "main")
+        if tag in ("article", "main"):
+            self.articles += 1
+            for part in self.named:
+                part.left_out = False
+        elif _is_named(tag, attrs):
+            self.named += (_Named(),)
 
     def close_last(self) -> None:
-        tag, out = self.open.pop()
+        tag, out, self.named = self.open.pop()
         self.hidden -= out
         self.links -= tag == "a"
         self.articles -= tag in ("article", "main")
@@ -91,15 +123,14 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        if any(t == tag for t, _ in self.open):
+        if any(o[0] == tag for o in self.open):
             while self.open[-1][0] != tag:
                 self.close_last()
             self.close_last()
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
-            self.parts.append(data)
-            self.linked += len(data) if self.links else 0
+            self.parts.append((data, self.links > 0, self.named))
 
 
 def first_label(block: Block) -> bool | None:
@@ -148,7 +179,8 @@ def main_text(html: str) -> str:
     page.feed(_CUT_OFF.sub("", html))
     page.close()
     page.flush()
-    return "\n".join(b.text for b, kept in zip(page.blocks, labels(page.blocks)) if kept)
+    blocks = page.blocks()
+    return "\n".join(b.text for b, kept in zip(blocks, labels(blocks)) if kept)
 
 
 def extract_text(df: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

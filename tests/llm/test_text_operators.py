@@ -172,6 +172,12 @@ def test_main_text_without_an_article():
     assert main_text(page) == f"{(LONG * 3).strip()}\nNear it."
 
 
+def test_only_whole_names_leave_a_part_out():
+    page = f"""<div class="content has-sidebar"><div id="page" class="widget">Above<article><h2 id="share">Share of renewables</h2><section id="related-projects"><p>{LONG}</p>
+    <p><span id="Social_structure">Social</span> life</p></section><div class="box Related">Other pages</div><p id="replies">{LONG}</p></article></div></div>"""
+    assert main_text(page) == f"Share of renewables\n{LONG.strip()}\nSocial life"
+
+
 def test_pages_without_text(spark):
     df = spark.createDataFrame([(None, 1), ("", 2), ("<p", 3), ("&#x20;<!-- x", 4)], "html string, text int")
     assert [r.text for r in extract_text(df).orderBy("html").collect()] == [""] * 4
