@@ -1,9 +1,9 @@
 """Main text of web pages by rules on blocks, in two passes.
 
-A page is cut into blocks at block-level tags. Length, the share of its text in links and the share of
-stop words decide about each block; short or doubtful ones stay open at first and then take the label
-of the nearest decided neighbours. Parts that markup names as no content, such as menus, are left out
-before unless they hold an article, and inside an article a long block needs no stop words.
+A page is cut into blocks at block-level tags. Length and the share of its text in links decide about
+each block, in any language; short ones stay open at first and then take the label of the nearest
+decided neighbours. Parts that markup names as no content, such as menus, are left out before unless
+they hold an article, and inside an article a block counts as long much earlier.
 """
 
 from __future__ import annotations
@@ -33,16 +33,10 @@ cookies cookie-banner cookie-consent cookie-notice disqus disqus_thread footer m
 pagination popup promo related replies share share-buttons sharing sidebar social social-links sponsored subscribe toolbar widget""".split())
 #: Block-level tags whose id is no name but an anchor, made from a title.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = frozenset("""a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they this to was
-we were what which who will with you aber als am auch auf aus bei das dem den der des die ein eine einen einer es für hat ich im ist mit nicht noch
-sich sie sind so und von war wie wird zu zum zur au aux avec ce ces cette dans de des du elle en est et il ils la le les leur mais ne nous on ou par
-pas plus pour qu que qui sa se ses son sur un une vous al con como del el ella en era es esta la las lo los mi más no o para pero por que se sin su
-sus también un una y ya""".split())
 #: Characters from which a block is not short, or long.
 SHORT, LONG = 70, 200
-#: Shares of stop words from which a block may be, or is, main text; share of link text from which it isn't.
-SOME_STOPS, MANY_STOPS, LINKED = 0.30, 0.32, 0.2
+#: Share of link text above which a block is no main text.
+LINKED = 0.2
 
 
 _CUT_OFF = re.compile(r"<[a-zA-Z/!?][^<>]*$")
@@ -137,22 +131,17 @@ def first_label(block: Block) -> bool | None:
     """Whether a block is main text; None where that depends on its neighbours."""
     if block.linked > LINKED * len(block.text):
         return False
-    if len(block.text) < SHORT:
-        return None
-    if block.article:
-        return True
-    words = [w.strip(".,;:!?\"'()") for w in block.text.lower().split()]
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
-    if stops >= MANY_STOPS and len(block.text) >= LONG:
-        return True
-    return None if stops >= SOME_STOPS else False
+    return True if len(block.text) >= (SHORT if block.article else LONG) else None
 
 
 def labels(blocks: list[Block]) -> list[bool]:
     """Both passes. An open block between different neighbours takes the nearer one's label, and the
     one before at equal distance; neighbours count within the article or outside it. Where nothing is
-    decided, text in an article is kept, and so is a page without any article."""
+    decided, text in an article is kept, and so is a page without any article. Outside articles a block
+    that isn't short stays if either neighbour does, or if the page has no other main text."""
     first = [first_label(b) for b in blocks]
+    if True not in first:
+        first = [True if f is None and len(b.text) >= SHORT else f for f, b in zip(first, blocks)]
     out = list(first)
     whole = any(b.article for b in blocks)
     for article in (True, False):
@@ -165,7 +154,10 @@ def labels(blocks: list[Block]) -> list[bool]:
             while at < len(decided) and decided[at] < k:
                 at += 1
             near = decided[max(0, at - 1) : at + 1]
-            out[i] = first[mine[min(near, key=lambda d: (abs(d - k), d))]] if near else article or not whole
+            if len(blocks[i].text) >= SHORT and any(first[mine[d]] for d in near):
+                out[i] = True
+            else:
+                out[i] = first[mine[min(near, key=lambda d: (abs(d - k), d))]] if near else article or not whole
     return out
 
 

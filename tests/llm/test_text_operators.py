@@ -172,6 +172,13 @@ def test_main_text_without_an_article():
     assert main_text(page) == f"{(LONG * 3).strip()}\nNear it."
 
 
+@pytest.mark.parametrize("sentence", ["Вчера в городе открылась новая библиотека, куда пришли сотни жителей. ", "Package maintainers ship binary builds, headers, manual pages. "])
+@pytest.mark.parametrize("times", [2, 4])
+def test_long_blocks_stay_in_any_language(sentence, times):
+    links = "<div><a href=a>One link</a> <a href=b>two</a></div>"
+    assert main_text(f"<body>{links}<p>{sentence * times}</p><p>{sentence * 2}</p>{links}") == f"{(sentence * times).strip()}\n{(sentence * 2).strip()}"
+
+
 def test_only_whole_names_leave_a_part_out():
     page = f"""<div class="content has-sidebar"><div id="page" class="widget">Above<article><h2 id="share">Share of renewables</h2><section id="related-projects"><p>{LONG}</p>
     <p><span id="Social_structure">Social</span> life</p></section><div class="box Related">Other pages</div><p id="replies">{LONG}</p></article></div></div>"""
