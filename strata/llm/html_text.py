@@ -164,11 +164,10 @@ def labels(blocks: list[Block]) -> list[bool]:
 def main_text(html: str) -> str:
     """The main blocks of a page in order, one on each line. A tag or comment that the page's end cuts
     off is no text."""
-    opened = html.rfind("<!--")
-    if opened >= 0 and "-->" not in html[opened:]:
-        html = html[:opened]
     page = _Blocks()
     page.feed(_CUT_OFF.sub("", html))
+    if page.rawdata.startswith("<!--"):  # what the parser still holds is a comment without an end
+        page.rawdata = ""
     page.close()
     page.flush()
     blocks = page.blocks()

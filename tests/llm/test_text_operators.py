@@ -179,6 +179,12 @@ def test_long_blocks_stay_in_any_language(sentence, times):
     assert main_text(f"<body>{links}<p>{sentence * times}</p><p>{sentence * 2}</p>{links}") == f"{(sentence * times).strip()}\n{(sentence * 2).strip()}"
 
 
+@pytest.mark.parametrize("start", ["<script><!-- var a = 1;</script>", "<script>var a = '<!--';</script>", "<p title='<!--'></p>"])
+def test_only_an_unfinished_comment_ends_a_page(start):
+    assert main_text(f"{start}<article><p>{LONG}</p></article>") == LONG.strip()
+    assert main_text(f"{start}<article><p>{LONG}</p><!-- never ended <p>{LONG}</p></article>") == LONG.strip()
+
+
 def test_only_whole_names_leave_a_part_out():
     page = f"""<div class="content has-sidebar"><div id="page" class="widget">Above<article><h2 id="share">Share of renewables</h2><section id="related-projects"><p>{LONG}</p>
     <p><span id="Social_structure">Social</span> life</p></section><div class="box Related">Other pages</div><p id="replies">{LONG}</p></article></div></div>"""
