@@ -19,6 +19,10 @@ ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 FORMATS = [("assign", ASSIGNED, 2, 6), ("access", "AKIA[A-Z0-9]{16,}", 0, 20), ("hex", "[0-9a-f]{24,}", 0, 24)]
 #: Runs that the models judge, and the kind they are reported as.
 CANDIDATE, RANDOM = "[A-Za-z0-9+/_=-]{20,}", "random"
+#: Runs that are plainly ordinary: words in one case, or short numbers, with signs between them, and signs alone.
+PLAIN = "^(?=.*[+/_=-])(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})?(?:[+/_=-]++|$))++$"
+#: Signs as they follow each other in rulers and the borders of tables.
+RULERS = "+---+===+-=-=-___////---//===//++++"
 #: The log-likelihood ratio from which a run is a secret: odds of a million to one.
 LEAST_RATIO = math.log(1e6)
 #: Texts that samples are drawn from, at most about so many.
@@ -27,19 +31,32 @@ _ALPHABET = 128
 _ADDED = 0.5
 
 
+def _identifiers(word: Column) -> Column:
+    """What ordinary long runs are made of, spelled with a word: names joined by signs, in camel case, in
+    capitals and with numbers, dates, and rulers."""
+    number = F.pmod(F.xxhash64(word), F.lit(20_000)).cast("int")
+    day = F.date_add(F.lit("1980-01-01").cast("date"), number).cast("string")
+    joined = [F.concat(F.lit(sign), word, F.lit(sign)) for sign in "_-/"]
+    capitals = F.concat(F.lit("_"), F.upper(word), F.lit("_"))
+    numbered = F.when(number % 4 == 0, F.concat(word, (number % 997).cast("string"), word)).otherwise("")
+    dated = F.concat(F.lit("/"), day, F.element_at(F.array(*map(F.lit, "_-/")), number % 3 + 1))
+    return F.array(*joined, F.concat(word, F.initcap(word)), capitals, numbered, dated, F.lit(RULERS))
+
+
 def labelled_strings(df: DataFrame, text: str = "text", texts: int = SAMPLED_TEXTS) -> DataFrame:
-    """Samples (value, random) from a bounded part of a corpus. Random are the values of known secret
-    formats and the texts' own digests, in base 64 and 16; ordinary are identifiers made of the texts'
-    words: with underscores, hyphens and slashes between them, and in camel case."""
+    """Samples (value, random, n: how often) from a bounded part of a corpus. Random are the values of
+    known secret formats and the texts' own digests, in base 64 and 16; ordinary are the texts' long runs
+    of words, numbers and signs, and identifiers, dates and rulers made with the texts' words."""
     share = min(1.0, texts / max(1, df.count()))
     part = df.select(F.coalesce(text, F.lit("")).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     digest = F.sha2("text", 256)
     random = F.concat(*(F.regexp_extract_all("text", F.lit(p), F.lit(g)) for _, p, g, _ in FORMATS), F.array(digest, F.base64(F.unhex(digest))))
+    plain = F.filter(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda x: x.rlike(PLAIN))
     words = F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9+/_=-])[A-Za-z]+(?![A-Za-z0-9+/_=-])"), F.lit(0))
-    ordinary = F.array(*(F.array_join(words, sign) for sign in "_-/"), F.array_join(F.transform(words, F.initcap), ""))
-    both = F.concat(F.transform(random, lambda x: F.struct(x.alias("value"), F.lit(True).alias("random"))),
-                    F.transform(ordinary, lambda x: F.struct(x.alias("value"), F.lit(False).alias("random"))))
-    return part.select(F.inline(both))
+    labelled = lambda values, kind: F.transform(values, lambda x: F.struct(x.alias("value"), F.lit(kind).alias("kind")))
+    found = part.select(F.inline(F.concat(labelled(random, "random"), labelled(plain, "plain"), labelled(words, "word"))))
+    values = F.when(F.col("kind") == "word", _identifiers(F.col("value"))).otherwise(F.array("value"))
+    return found.groupBy("value", "kind").agg(F.count("*").alias("n")).select(F.explode(values).alias("value"), (F.col("kind") == "random").alias("random"), "n")
 
 
 def _codes(value: Column) -> Column:
@@ -48,13 +65,13 @@ def _codes(value: Column) -> Column:
 
 def character_ratios(samples: DataFrame) -> list[float]:
     """For each pair of ASCII characters how much likelier (as a logarithm) the second follows the
-    first in random strings than in ordinary ones. Trained from rows of value and random; without
-    samples of a kind its characters are equally likely."""
-    codes = samples.where("value rlike '^[\\\\x00-\\\\x7F]{2,}$'").select("random", _codes(F.col("value")).alias("codes"))
-    pairs = codes.select("random", F.explode(F.expr("transform(slice(codes, 2, size(codes)), (c, i) -> codes[i] * 128 + c)")).alias("pair"))
+    first in random strings than in ordinary ones. Trained from rows of value, random and n (how
+    often); without samples of a kind its characters are equally likely."""
+    codes = samples.where("value rlike '^[\\\\x00-\\\\x7F]{2,}$'").select("random", "n", _codes(F.col("value")).alias("codes"))
+    pairs = codes.select("random", "n", F.explode(F.expr("transform(slice(codes, 2, size(codes)), (c, i) -> codes[i] * 128 + c)")).alias("pair"))
     counts = {True: [0] * _ALPHABET**2, False: [0] * _ALPHABET**2}
-    for row in pairs.groupBy("random", "pair").count().collect():  # at most two for each pair of characters
-        counts[row["random"]][row["pair"]] = row["count"]
+    for row in pairs.groupBy("random", "pair").agg(F.sum("n").alias("n")).collect():  # at most two for each pair of characters
+        counts[row["random"]][row["pair"]] = row["n"]
     used = [i for i in range(_ALPHABET) if chr(i).isalnum() or chr(i) in "+/_=-"]
     ratios = [0.0] * _ALPHABET**2
     for a in used:

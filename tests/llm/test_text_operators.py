@@ -126,6 +126,14 @@ def test_known_formats_and_random_strings(spark):
     assert {r.base_spans for r in masked} == {"own"}
 
 
+def test_rulers_dates_paths_and_constants_are_no_secrets(spark):
+    words = "the quick brown fox jumps over lazy dogs while max retry count limits every user report in the local share"
+    texts = ["-" * 20, "a\n" + "_" * 24, "/" * 20, "=" * 60, "|" + "-" * 30 + "|:" + "-" * 25 + "|", "+-----+------+-----------+", "from 2024-01-15/2024-02-15 on", "MAX_RETRY_COUNT_LIMIT", "/usr/local/share/report", "a-" * 20_000, "-" * 60 + "é"]
+    df = spark.createDataFrame([(f"{words} {i}",) for i in range(40)] + [(t,) for t in texts], "text string")
+    masked = secrets.mask_secrets(df, secrets.character_ratios(secrets.labelled_strings(df)))
+    assert masked.exceptAll(df).collect() == []
+
+
 def plain_passages(text, items, size=13):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     mine, hit, names = words(text), set(), set()
