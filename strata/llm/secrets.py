@@ -25,8 +25,6 @@ PLAIN = "^(?=.*[+/_=-])(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})?(?:[+/_=-]++|$))++$
 RULERS = "+---+===+-=-=-___////---//===//++++"
 #: The log-likelihood ratio from which a run is a secret: odds of a million to one.
 LEAST_RATIO = math.log(1e6)
-#: Texts that samples are drawn from, at most about so many.
-SAMPLED_TEXTS = 1_000
 _ALPHABET = 128
 _ADDED = 0.5
 
@@ -43,18 +41,17 @@ def _identifiers(word: Column) -> Column:
     return F.array(*joined, F.concat(word, F.initcap(word)), capitals, numbered, dated, F.lit(RULERS))
 
 
-def labelled_strings(df: DataFrame, text: str = "text", texts: int = SAMPLED_TEXTS) -> DataFrame:
-    """Samples (value, random, n: how often) from a bounded part of a corpus. Random are the values of
+def labelled_strings(df: DataFrame, text: str = "text") -> DataFrame:
+    """Samples (value, random, n: how often) from all distinct texts of a corpus. Random are the values of
     known secret formats and the texts' own digests, in base 64 and 16; ordinary are the texts' long runs
     of words, numbers and signs, and identifiers, dates and rulers made with the texts' words."""
-    share = min(1.0, texts / max(1, df.count()))
-    part = df.select(F.coalesce(text, F.lit("")).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    texts = df.select(F.coalesce(text, F.lit("")).alias("text")).distinct()
     digest = F.sha2("text", 256)
     random = F.concat(*(F.regexp_extract_all("text", F.lit(p), F.lit(g)) for _, p, g, _ in FORMATS), F.array(digest, F.base64(F.unhex(digest))))
     plain = F.filter(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda x: x.rlike(PLAIN))
     words = F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9+/_=-])[A-Za-z]+(?![A-Za-z0-9+/_=-])"), F.lit(0))
     labelled = lambda values, kind: F.transform(values, lambda x: F.struct(x.alias("value"), F.lit(kind).alias("kind")))
-    found = part.select(F.inline(F.concat(labelled(random, "random"), labelled(plain, "plain"), labelled(words, "word"))))
+    found = texts.select(F.inline(F.concat(labelled(random, "random"), labelled(plain, "plain"), labelled(words, "word"))))
     values = F.when(F.col("kind") == "word", _identifiers(F.col("value"))).otherwise(F.array("value"))
     return found.groupBy("value", "kind").agg(F.count("*").alias("n")).select(F.explode(values).alias("value"), (F.col("kind") == "random").alias("random"), "n")
 

@@ -134,6 +134,14 @@ def test_rulers_dates_paths_and_constants_are_no_secrets(spark):
     assert masked.exceptAll(df).collect() == []
 
 
+def test_samples_come_from_every_distinct_text_once(spark):
+    texts = [f"word{'abcdefghij'[i % 10]} x{i}" for i in range(3000)]
+    once, often = (spark.createDataFrame([(t,) for t in texts + ["some copied text"] * n], "text string") for n in (1, 5000))
+    samples = secrets.labelled_strings(often)
+    assert samples.where("random").count() == 2 * 3001
+    assert secrets.character_ratios(samples) == secrets.character_ratios(secrets.labelled_strings(once))
+
+
 def plain_passages(text, items, size=13):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     mine, hit, names = words(text), set(), set()
