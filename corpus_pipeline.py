@@ -21,9 +21,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies, that of the smallest doc_id. Rows get a key of their
+    own for this, so that doc_id may be null or repeated."""
+    keyed = stored(docs.withColumn("row key", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(keyed, "row key").join(keyed.select("row key", "doc_id"), "row key")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no id"), "doc_id", "row key")).alias("first"))
+    return keyed.join(first.select(F.col("first")["row key"].alias("row key")), "row key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import quality_rules
 from strata.llm.near_duplicates import connected_components, near_duplicates
 from strata.llm.neighbours import nearest_neighbours
@@ -107,3 +108,10 @@ def test_rules_hold_on_new_texts(spark):
     model = quality_rules.fit_rules(quality_rules.training_rows(docs, labels, "quality"))
     scores = {r.doc_id: r.score for r in quality_rules.score_quality(docs, model).collect()}
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(300, 400)) and 0 <= scores[400] == scores[401] <= 1
+
+
+def test_near_copies_with_null_and_repeated_ids(spark):
+    copied, other = "one two three four five six seven eight", "some other text that nothing else in here is like"
+    rows = [(None, copied), (5, copied), (5, copied), (3, copied + " "), (None, other), (7, None), (7, "a text of its own under a repeated id")]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {tuple(r) for r in kept} == {*rows[3:]} and len(kept) == 4
