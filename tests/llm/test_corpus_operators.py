@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from strata.llm import quality_rules
+from strata.llm import bpe, quality_rules
 from strata.llm.near_duplicates import connected_components, near_duplicates
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.sharding import assign_shards
@@ -115,3 +115,12 @@ def test_near_copies_with_null_and_repeated_ids(spark):
     rows = [(None, copied), (5, copied), (5, copied), (3, copied + " "), (None, other), (7, None), (7, "a text of its own under a repeated id")]
     kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert {tuple(r) for r in kept} == {*rows[3:]} and len(kept) == 4
+
+
+def test_encoding_fails_on_ids_of_another_text(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "as it is 😀"), (2, None), (3, "")], "doc_id long, text string")
+    assert [len(r.token_ids) > 0 for r in corpus_pipeline.encode(spark, docs, "").orderBy("doc_id").collect()] == [True, False, False]
+    right = bpe.encode_texts
+    monkeypatch.setattr(bpe, "encode_texts", lambda df, ranks: right(df.withColumn("other", F.concat("text", F.lit("!"))), ranks, text="other").drop("other"))
+    with pytest.raises(Exception, match="decode to their text"):
+        corpus_pipeline.encode(spark, docs, "").collect()
