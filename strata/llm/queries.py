@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontamination, near_duplicates, neighbours, quality_rules, secrets, sharding, token_counts, token_files
+from strata.llm import alignment, bpe, decontamination, near_duplicates, neighbours, packing, quality_rules, ranked_search, secrets, sharding, token_counts, token_files
 from strata.llm.html_text import extract_text
 from strata.llm.spans import match_spans, spelled
 from strata.llm.storage import shared_folder
@@ -19,6 +19,8 @@ GOOD = 0.3
 SHARDS = 40
 #: Ends each document in the token files.
 END_ID = 2
+#: Ends each document in the packed sequences.
+PACKED_END_ID = 1
 #: Personal data that redaction replaces: mail addresses and card numbers.
 PERSONAL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|(?<![0-9])[0-9]{13,16}(?![0-9])"
 
@@ -120,3 +122,24 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     items = F.array_join(F.array_sort(F.transform("hit_items", lambda x: x.cast("string"))), ",")
     return found.select("doc_id", "n_words", decontamination.n_hit().alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
                         F.sha2(items, 256).alias("items_sha256"), decontamination.contaminated().alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return ranked_search.best_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of a document lies in training sequences of 2048 ids, with its ids' checksum."""
+    definition = packing.read_word_tokenizer(tokenizer_file("word_bpe_49k.json", tokenizer))
+    packed = packing.pack_sequences(_read(spark, folder, "documents"), definition, PACKED_END_ID)
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def linked_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Per document how the tokens of two tokenizers correspond, and how usual their links are."""
+    definition = bpe.read_json(tokenizer_file("byte_bpe_50k.json", tokenizer))
+    with open(tokenizer_file("piece_bpe_32k.model", tokenizer), "rb") as f:
+        aligned = alignment.align_tokenizers(_read(spark, folder, "documents"), definition, f.read())
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
