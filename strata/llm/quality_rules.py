@@ -8,6 +8,7 @@ and the result is one column expression.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -53,19 +54,19 @@ class RuleModel(NamedTuple):
     rules: dict[Rule, float]
     constant: float
 
-    def score(self) -> Column:
+    def score(self, statistic: Callable[[str], Column] = F.col) -> Column:
         """The chance of a good text, from the statistics' columns."""
         total = F.lit(self.constant)
         for rule, weight in self.rules.items():
-            total = total + F.when(holds(rule), F.lit(weight)).otherwise(0.0)
+            total = total + F.when(holds(rule, statistic), F.lit(weight)).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
-def holds(rule: Rule) -> Column:
+def holds(rule: Rule, statistic: Callable[[str], Column] = F.col) -> Column:
     """The rule as a condition."""
     out = F.lit(True)
     for c in rule:
-        out = out & (F.col(c.statistic) > c.limit if c.above else F.col(c.statistic) <= c.limit)
+        out = out & (statistic(c.statistic) > c.limit if c.above else statistic(c.statistic) <= c.limit)
     return out
 
 
@@ -122,3 +123,10 @@ def score_quality(df: DataFrame, model: RuleModel, text: str = "text", score: st
     statistics = F.struct(*(c.alias(n) for n, c in text_statistics(text).items()))
     rated = df.select(F.struct(*kept).alias("row"), statistics.alias("statistics")).select("row", "statistics.*")
     return rated.select("row.*", model.score().alias(score))
+
+
+def is_good(model: RuleModel, least: float, text: str = "text") -> Column:
+    """Whether the whole text scores at least so much, as a condition for a filter. The statistics are
+    one value that the rules look into, so they are worked out once."""
+    statistics = F.struct(*(c.alias(n) for n, c in text_statistics(text).items()))
+    return F.exists(F.array(statistics), lambda s: model.score(lambda name: s[name]) >= least)

@@ -8,6 +8,10 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Bytes in a row group of an intermediate table. Tasks hold whole row groups, so this bounds their memory.
+ROW_GROUP = 8 << 20
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A new path under ``spark.checkpoint.dir``, or under the warehouse folder where that is unset.
 
@@ -21,7 +25,7 @@ def stored(df: DataFrame, **options: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back: later steps don't compute it again, an executor's
     loss doesn't lose it, and the planner knows its size."""
     path = shared_folder(df.sparkSession)
-    df.write.options(**options).parquet(path)
+    df.write.options(**{"parquet.block.size": str(ROW_GROUP)} | options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

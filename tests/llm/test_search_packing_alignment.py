@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from strata.llm import alignment, bpe, packing, ranked_search
 
-ODD_TEXTS = [None, "", " ", "\n\t", "a", "don't  stop\n\n now", "日本語 テキスト 😀😀", "x" * 5000, "<|endoftext|> it's <s>", "　a\x85b\xa0 c", "İ é.x", " lead and trail ", "a▁b"]
+ODD_TEXTS = [None, "", " ", "\n\t", "a", "don't  stop\n\n now", "日本語 テキスト 😀😀", "x" * 5000, "<|endoftext|> it's <s>", "　a\x85b\xa0 c", "İ é.x", " lead and trail ", "a▁b", "if (x) {\r\n\t\ty();\r\n}\r", "a\t\n\nb \r c\xa0"]
 
 
 def tokenizer_path(name: str) -> str:
@@ -138,7 +138,7 @@ def test_groups_end_where_both_sides_end():
         for share in (0.2, 0.9, 1):
             ends = [sorted({n, *pick.sample(range(1, n + 1), max(1, int(share * n)))}) for _ in "ab"]
             common = sorted(set(ends[0]) & set(ends[1]))
-            for side, sizes in zip(ends, alignment.align_ends(*ends)):
+            for side, sizes in zip(ends, alignment.align_ends(*map(np.array, ends))):
                 assert np.cumsum(sizes).tolist() == [side.index(x) + 1 for x in common]
 
 
