@@ -14,30 +14,33 @@ from strata.llm.storage import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules accept. A score column of the documents stays as it was."""
+    """Documents that the quality rules accept; null and empty texts are judged like others."""
     model = queries.quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = stored(quality_rules.score_quality(docs, model, score="quality score"))
-    return scored.where(F.col("quality score") >= queries.GOOD).select(docs.columns)
+    return docs.where(quality_rules.is_good(model, queries.GOOD))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, that of the smallest doc_id. Rows get a key of their
-    own for this, so that doc_id may be null or repeated."""
-    keyed = stored(docs.withColumn("row key", F.monotonically_increasing_id()))
-    groups = near_duplicates.near_duplicates(keyed, "row key").join(keyed.select("row key", "doc_id"), "row key")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no id"), "doc_id", "row key")).alias("first"))
-    return keyed.join(first.select(F.col("first")["row key"].alias("row key")), "row key", "left_semi").select(docs.columns)
+    own for this, so that doc_id may be null or repeated. Null and blank texts have no copies and stay."""
+    key = max(docs.columns, key=len) + " key"  # a name that no column has
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(keyed, key).join(keyed.select(key, "doc_id"), key)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no id"), "doc_id", key)).alias("first"))
+    return keyed.join(first.select(F.col("first")[key].alias(key)), key, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that benchmark passages cover by less than a twentieth."""
+    """Documents that benchmark passages cover by less than a twentieth; null and empty texts stay."""
     found = decontamination.find_passages(docs.select(F.struct(*docs.columns).alias("row"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.where(~decontamination.contaminated()).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with their secrets masked and n_chars counted anew where the text changed."""
+    """All documents, with their secrets masked and n_chars, if there, counted anew where the text changed.
+    Null and empty texts stay as they are."""
     masked = secrets.mask_secrets(docs, secrets.character_ratios(secrets.labelled_strings(docs)))
+    if "n_chars" not in docs.columns:
+        return masked
     changed = F.coalesce(F.instr("text", "[secret]") > 0, F.lit(False))
     return masked.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
 

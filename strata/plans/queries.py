@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold as G
-from strata.plans import order_lines
+from strata.plans import customer_versions, order_dates, order_lines
 from strata.plans import quality as Q
 from strata.plans import reports as R
 from strata.plans.gold import StarSchema
@@ -341,3 +341,12 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.customer_retention(star_schema(spark, source_dir))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, star = _raw_and_star(spark, source_dir)
+    return customer_versions.customer_history(raw.customers, star.sales)
+
+
+def repair_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_dates.repair_dates(star_schema(spark, source_dir).sales)

@@ -62,7 +62,11 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(layer, table))
 
-    def _new_version(self, layer: str, table: str) -> str:
+    def is_view(self, layer: str, table: str) -> bool:
+        return self.exists(layer, table) and self.spark.catalog.getTable(self.qualified(layer, table)).tableType == "VIEW"
+
+    def new_version(self, layer: str, table: str) -> str:
+        """A folder for files of ``layer.table`` that nothing has used before."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{self.layer_path(layer)}/{table}/v_{stamp}_{uuid.uuid4().hex[:8]}"
 
@@ -70,10 +74,13 @@ class Warehouse:
         """Make ``layer.table`` read ``location``.
 
         With the same columns only the location is swapped. A table whose columns or partitions
-        changed is declared anew; its files stay, as the catalog doesn't own them.
+        changed is declared anew; its files stay, as the catalog doesn't own them. So is a view. A stop
+        between dropping and declaring leaves no table until the next load.
         """
         name = self.qualified(layer, table)
-        if self.exists(layer, table):
+        if self.is_view(layer, table):
+            self.spark.sql(f"DROP VIEW {name}")
+        elif self.exists(layer, table):
             columns = self.spark.catalog.listColumns(name)
             same = self.spark.table(name).schema.simpleString() == self.spark.read.parquet(location).schema.simpleString()
             if same and not partitioned and not any(c.isPartition for c in columns):
@@ -92,7 +99,7 @@ class Warehouse:
         second pass over the data.
         """
         self.ensure_layers((layer,))
-        location = self._new_version(layer, table)
+        location = self.new_version(layer, table)
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.plans.deliveries import accept_deliveries, add_delivery
 from strata.plans.gold import StarSchema
 from strata.plans.silver import clean_sales
 from strata.sources.delimited import SOURCE_READ_OPTIONS
@@ -39,25 +40,26 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def stream_sales_to_silver(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
+def stream_sales_to_silver(spark: SparkSession, source_path: str, warehouse: Warehouse, checkpoint: str,
                            fmt: str = "parquet", available_now: bool = True,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Clean arriving order lines and append them to the silver sales table at ``table_path``.
+    """Clean arriving order lines and append them to the warehouse's silver sales table.
 
-    The Parquet file sink commits each micro-batch in its own log next to the
-    data, and the checkpoint records which files were read, so replays after
-    a failure neither lose nor duplicate lines. ``dwh_create_date`` is the
-    time the micro-batch was written.
+    Each micro-batch is a delivery named after the stream and the batch, which appears in one step. A
+    batch that is replayed after a failure is recognised, so lines are neither lost nor repeated.
+    ``dwh_create_date`` is the time the micro-batch was written.
     """
     cleaned = clean_sales(read_sales_stream(spark, source_path, fmt, max_files_per_trigger))
-    writer = (cleaned.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", table_path))
-    return _trigger(writer, available_now).start()
+    if not warehouse.exists("silver", SALES):
+        warehouse.create_empty("silver", SALES, cleaned.schema)
+    accept_deliveries(warehouse, "silver", SALES)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        stream = spark.read.json(f"{checkpoint}/metadata").first().id  # stays the same over restarts
+        add_delivery(warehouse, "silver", SALES, f"stream-{stream}-{batch_id}", batch)
 
-def read_silver_sales(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of a streamed silver sales table."""
-    return spark.read.parquet(table_path)
+    writer = cleaned.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(append)
+    return _trigger(writer, available_now).start()
 
 
 LIVE = "live"

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import jobs
+from strata.plans import deliveries, jobs
 from strata.sources.extracts import Extracts
 from strata.sources.schemas import SOURCE_TABLES, source_schema
 from strata.sources.warehouse import Warehouse
@@ -123,13 +123,13 @@ def test_merge_matches_full_rebuild_and_is_idempotent(spark, run_dir):
         raw = Extracts(spark, sf_dir(folder)).customers
         base = raw.filter("cst_create_date < DATE'2020-01-01'")
         batch = raw.filter("cst_create_date >= DATE'2020-01-01' OR cst_create_date IS NULL")
-        path = os.path.join(run_dir, f"customers-{folder}")
-        jobs.write_customer_table(S.clean_customers(base), path)
-        appended = jobs.merge_customer_batch(spark, path, batch)
-        assert appended > 0
-        once = multiset(jobs.read_customer_table(spark, path))
-        assert jobs.merge_customer_batch(spark, path, batch) == 0
-        twice = jobs.read_customer_table(spark, path)
+        wh = Warehouse(spark, os.path.join(run_dir, f"customers-{folder}"), prefix="merged_")
+        wh.replace("silver", "crm_cust_info", S.clean_customers(base))
+        assert deliveries.merge_customers(wh, "update", batch)
+        once = multiset(wh.table("silver", "crm_cust_info"))
+        assert not deliveries.merge_customers(wh, "update", batch)
+        deliveries.merge_customers(wh, "same-again", batch)
+        twice = wh.table("silver", "crm_cust_info")
         assert multiset(twice) == once
         full = S.clean_customers(raw)
         # Ties for the latest record may resolve either way; compare the winning dates and ids.

@@ -37,15 +37,16 @@ def _land(spark, folder, name, rows):
 
 def test_sales_stream_restarts_without_loss_or_duplicates(spark):
     run = tempfile.mkdtemp(prefix="strata-stream-")
-    incoming, table, checkpoint = (os.path.join(run, p) for p in ("in", "table", "cp"))
+    incoming, checkpoint = (os.path.join(run, p) for p in ("in", "cp"))
+    warehouse = Warehouse(spark, os.path.join(run, "wh"), prefix="lines_")
     for name, rows in (("wave1", WAVE_ONE), ("wave2", WAVE_TWO)):
         _land(spark, incoming, name, rows)
-        query = streams.stream_sales_to_silver(spark, os.path.join(incoming, "*"), table, checkpoint,
+        query = streams.stream_sales_to_silver(spark, os.path.join(incoming, "*"), warehouse, checkpoint,
                                                max_files_per_trigger=1)
         query.awaitTermination()
     # A third start with nothing new must not add rows.
-    streams.stream_sales_to_silver(spark, os.path.join(incoming, "*"), table, checkpoint).awaitTermination()
-    got = streams.read_silver_sales(spark, table).drop(LOAD_TIME)
+    streams.stream_sales_to_silver(spark, os.path.join(incoming, "*"), warehouse, checkpoint).awaitTermination()
+    got = warehouse.table("silver", "crm_sales_details").drop(LOAD_TIME)
     expected = S.clean_sales(spark.createDataFrame(WAVE_ONE + WAVE_TWO, source_schema("crm_sales_details")))
     assert _multiset(got) == _multiset(expected.drop(LOAD_TIME))
 
