@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold as G
-from strata.plans import customer_versions, order_dates, order_lines
+from strata.plans import buying_phases as phases
+from strata.plans import customer_versions, order_dates, order_lines, product_costs, revenue_checks
+from strata.plans import sales_cube as cube
 from strata.plans import quality as Q
 from strata.plans import reports as R
 from strata.plans.gold import StarSchema
@@ -350,3 +352,24 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repair_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_dates.repair_dates(star_schema(spark, source_dir).sales)
+
+
+def repair_product_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_costs.repair_costs(Extracts(spark, source_dir).products)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cube.sales_cube(star_schema(spark, source_dir))
+
+
+def buying_phases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return phases.buying_phases(star_schema(spark, source_dir).sales)
+
+
+def unusual_sales_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_checks.unusual_sales_days(star_schema(spark, source_dir))
+
+
+def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, star = _raw_and_star(spark, source_dir)
+    return revenue_checks.reconcile_revenue(star, raw.sales)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from strata.plans import gold as G
-from strata.plans import order_lines
+from strata.plans import buying_phases, order_lines, product_costs, revenue_checks, sales_cube
 from strata.plans import quality as Q
 from strata.plans import queries
 from strata.plans import reports as R
@@ -62,6 +62,11 @@ CASES = {
     "fact_orders": (R.FACT_ORDERS_SQL, None, None),
     "customer_retention": (R.CUSTOMER_RETENTION_SQL, None, None),
     "products_bought_together": (order_lines.BOUGHT_TOGETHER_SQL, None, None),
+    "sales_cube": (sales_cube.SALES_CUBE_SQL, None, None),
+    "buying_phases": (buying_phases.BUYING_PHASES_SQL, None, None),
+    "repair_product_costs": (product_costs.REPAIRED_COSTS_SQL, None, None),
+    "unusual_sales_days": (revenue_checks.UNUSUAL_SALES_DAYS_SQL, None, None),
+    "reconcile_revenue": (revenue_checks.RECONCILE_REVENUE_SQL, None, None),
     "product_lifecycle": (R.PRODUCT_LIFECYCLE_SQL, None, None),
     "product_yearly_performance": (R.PRODUCT_YEARLY_PERFORMANCE_SQL, None, None),
     "category_revenue_share": (R.CATEGORY_REVENUE_SHARE_SQL, None, ("total_revenue", "desc")),
