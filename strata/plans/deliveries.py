@@ -66,6 +66,11 @@ def applied(warehouse: Warehouse, layer: str, table: str) -> set[str]:
     return {row.partition.removeprefix("delivery=") for row in parts.collect()} - {LOADED}
 
 
+def other_deliveries(warehouse: Warehouse, layer: str, table: str, delivery: str) -> DataFrame:
+    """The rows of ``layer.table``, which takes deliveries, that ``delivery`` did not bring."""
+    return warehouse.table(DELIVERIES, _stored(layer, table)).where(F.col("delivery") != delivery).drop("delivery")
+
+
 def add_delivery(warehouse: Warehouse, layer: str, table: str, delivery: str, rows: DataFrame) -> bool:
     """Add the rows of a delivery to ``layer.table``, which takes deliveries, unless it holds that one
     already. ``delivery`` names it: letters, digits, ``_``, ``-`` and ``.``. Returns whether rows were

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strata.plans.deliveries import accept_deliveries, add_delivery
 from strata.plans.gold import StarSchema
@@ -36,8 +36,14 @@ def read_sales_stream(spark: SparkSession, source_path: str, fmt: str = "parquet
     return reader.load(source_path)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer
+def start(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a stream that stops once it has read what has arrived, or one that keeps running."""
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of a started stream, which stays the same over restarts."""
+    return spark.read.json(f"{checkpoint}/metadata").first().id
 
 
 def stream_sales_to_silver(spark: SparkSession, source_path: str, warehouse: Warehouse, checkpoint: str,
@@ -55,11 +61,10 @@ def stream_sales_to_silver(spark: SparkSession, source_path: str, warehouse: War
     accept_deliveries(warehouse, "silver", SALES)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        stream = spark.read.json(f"{checkpoint}/metadata").first().id  # stays the same over restarts
-        add_delivery(warehouse, "silver", SALES, f"stream-{stream}-{batch_id}", batch)
+        add_delivery(warehouse, "silver", SALES, f"stream-{stream_id(spark, checkpoint)}-{batch_id}", batch)
 
     writer = cleaned.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(append)
-    return _trigger(writer, available_now).start()
+    return start(writer, available_now)
 
 
 LIVE = "live"
@@ -97,7 +102,7 @@ def stream_revenue_by_category(spark: SparkSession, source_path: str, star: Star
 
     writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
-    return _trigger(writer, available_now).start()
+    return start(writer, available_now)
 
 
 def read_revenue_by_category(warehouse: Warehouse, table: str = "revenue_by_category") -> DataFrame:
