@@ -37,16 +37,22 @@ BYTE_CHARS = dict(zip(_PRINTABLE, map(chr, _PRINTABLE))) | {
 CHAR_BYTES = {c: b for b, c in BYTE_CHARS.items()}
 
 
-def read_json(path: str) -> str:
-    """The definition of a byte-level BPE tokenizer file, checked to cut texts as this module does."""
+def read_json(path: str, added_tokens: bool = False) -> str:
+    """The definition of a byte-level BPE tokenizer file, checked to cut texts as this module does. With
+    ``added_tokens``, strings of the file's added tokens have ids of their own wherever a text holds them,
+    which is the library's default; else they are ordinary text."""
     with open(path, encoding="utf-8") as f:
         definition = json.load(f)
     cut = definition["pre_tokenizer"] or {}
     if definition["model"]["type"] != "BPE" or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or definition["normalizer"]:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+    tokens = definition.get("added_tokens") or [] if added_tokens else []
+    added = {t["content"]: t["id"] for t in tokens}
+    if any(t[option] for t in tokens for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
     model = definition["model"]
     merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-    return json.dumps({"vocab": model["vocab"], "merges": merges, "whole": bool(model.get("ignore_merges"))})
+    return json.dumps({"vocab": model["vocab"], "merges": merges, "whole": bool(model.get("ignore_merges")), "added": added})
 
 
 def read_ranks(path: str) -> str:
@@ -65,7 +71,7 @@ def read_ranks(path: str) -> str:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         if len(parts) == 2:
             merges.append([chars(parts[0]), chars(parts[1])])
-    return json.dumps({"vocab": {chars(t): r for t, r in ranks.items()}, "merges": merges, "whole": True})
+    return json.dumps({"vocab": {chars(t): r for t, r in ranks.items()}, "merges": merges, "whole": True, "added": {}})
 
 
 @functools.cache
@@ -100,9 +106,13 @@ class ByteBPE(dict):
         super().__init__()
         own = json.loads(definition)
         self.model = models.BPE(own["vocab"], [tuple(m) for m in own["merges"]], ignore_merges=own["whole"])
-        self.tokens = [b""] * (max(own["vocab"].values()) + 1)
+        self.added = {text: np.array([i], dtype="<u4").tobytes() for text, i in own["added"].items()}
+        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
+        self.tokens = [b""] * (max([*own["vocab"].values(), *own["added"].values()]) + 1)
         for token, i in own["vocab"].items():
             self.tokens[i] = bytes(CHAR_BYTES.get(c, 0) for c in token)
+        for text, i in own["added"].items():
+            self.tokens[i] = text.encode()
         self.sizes = np.array([len(t) for t in self.tokens])
 
     def __missing__(self, piece: str) -> bytes:
@@ -115,7 +125,9 @@ class ByteBPE(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text, four bytes each; strings of special tokens are ordinary text."""
+        """The ids of a text, four bytes each. Strings of added tokens, if it has any, are one token each."""
+        if self.cut and self.cut.search(text):
+            return b"".join(self.added.get(part) or b"".join(map(self.__getitem__, pretokens(part))) for part in self.cut.split(text))
         return b"".join(map(self.__getitem__, pretokens(text)))
 
     def decode(self, ids: bytes) -> bytes:

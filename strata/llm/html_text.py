@@ -1,8 +1,8 @@
 """Main text of web pages by rules on blocks, in two passes.
 
 A page is cut into blocks at block-level tags. Length and the share of its text in links decide about
-each block, in any language; short ones stay open at first and then take the label of the nearest
-decided neighbours. Parts that markup names as no content, such as menus, are left out before unless
+each block, in any language, and a high share of stop words speaks for one, never against it. Short blocks
+stay open at first and then take the label of the nearest decided neighbours. Parts that markup names as no content, such as menus, are left out before unless
 they hold an article, and inside an article a block counts as long much earlier.
 """
 
@@ -23,8 +23,10 @@ from strata.llm.storage import slices, with_columns
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Tags whose content is no main text.
-LEFT_OUT = frozenset("""aside button canvas datalist dialog footer form head iframe menu nav noscript object option script select style svg
+LEFT_OUT = frozenset("""aside button canvas datalist dialog footer head iframe menu nav noscript option script select style svg
 template textarea title""".split())
+#: Tags whose content is no main text unless they hold an article; some sites wrap whole pages in a form.
+WRAPPERS = frozenset(("form", "object"))
 #: Tags without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Classes, ids and roles that mark a part as no main text.
@@ -35,8 +37,13 @@ pagination popup promo related replies share share-buttons sharing sidebar socia
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Characters from which a block is not short, or long.
 SHORT, LONG = 70, 200
-#: Share of link text above which a block is no main text.
-LINKED = 0.2
+#: Share of link text above which a block is no main text: outside articles, in them, and in prose.
+LINKED, LINKED_ARTICLE, LINKED_PROSE = 0.2, 0.6, 0.9
+#: Frequent words of English, German, French and Spanish, and their share of the words from which a block is prose.
+STOP_WORDS = frozenset("""a an and are as at be but by for from has have he in is it not of on or that the they this to was were which with
+das dem den der des die ein eine er es ist mit nicht sich sie und von zu au aux ce dans du elle est et il la le les ne par pas pour qui sur un une
+como con del el en las lo los no para por que se su y""".split())
+PROSE = 0.25
 
 
 _CUT_OFF = re.compile(r"<[a-zA-Z/!?][^<>]*$")
@@ -49,9 +56,11 @@ class Block(NamedTuple):
 
 
 class _Named:
-    """A part whose name marks it as no main text, which holds unless an article is found in it."""
+    """A part whose name or tag marks it as no main text, which holds unless an article is found in it. In a
+    form or object the page's title will do."""
 
-    left_out = True
+    def __init__(self, wrapper: bool):
+        self.left_out, self.wrapper = True, wrapper
 
 
 def _is_named(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -101,12 +110,13 @@ class _Blocks(HTMLParser):
         self.open.append((tag, out, self.named))
         self.hidden += out
         self.links += tag == "a"
+        for part in self.named:
+            if tag in ("article", "main") or tag == "h1" and part.wrapper:
+                part.left_out = False
         if tag in ("article", "main"):
             self.articles += 1
-            for part in self.named:
-                part.left_out = False
-        elif _is_named(tag, attrs):
-            self.named += (_Named(),)
+        elif tag in WRAPPERS or _is_named(tag, attrs):
+            self.named += (_Named(tag in WRAPPERS),)
 
     def close_last(self) -> None:
         tag, out, self.named = self.open.pop()
@@ -127,11 +137,22 @@ class _Blocks(HTMLParser):
             self.parts.append((data, self.links > 0, self.named))
 
 
-def first_label(block: Block) -> bool | None:
-    """Whether a block is main text; None where that depends on its neighbours."""
-    if block.linked > LINKED * len(block.text):
+def is_prose(text: str) -> bool:
+    """Whether a text that isn't short has many stop words. Other languages than the listed ones never do."""
+    words = re.findall(r"\w+", text.lower()) if len(text) >= SHORT else []
+    return sum(w in STOP_WORDS for w in words) > PROSE * len(words)
+
+
+def first_label(block: Block, marked: bool) -> bool | None:
+    """Whether a block is main text; None where that depends on its neighbours. Stop words count in articles,
+    and everywhere on a page whose articles aren't ``marked``."""
+    long = SHORT if block.article else LONG
+    linked = LINKED_ARTICLE if block.article else LINKED
+    if (block.linked > linked * len(block.text) or len(block.text) < long) and (block.article or not marked) and is_prose(block.text):
+        long, linked = SHORT, LINKED_PROSE
+    if block.linked > linked * len(block.text):
         return False
-    return True if len(block.text) >= (SHORT if block.article else LONG) else None
+    return True if len(block.text) >= long else None
 
 
 def labels(blocks: list[Block]) -> list[bool]:
@@ -139,11 +160,11 @@ def labels(blocks: list[Block]) -> list[bool]:
     one before at equal distance; neighbours count within the article or outside it. Where nothing is
     decided, text in an article is kept, and so is a page without any article. Outside articles a block
     that isn't short stays if either neighbour does, or if the page has no other main text."""
-    first = [first_label(b) for b in blocks]
+    whole = any(b.article for b in blocks)
+    first = [first_label(b, whole) for b in blocks]
     if True not in first:
         first = [True if f is None and len(b.text) >= SHORT else f for f, b in zip(first, blocks)]
     out = list(first)
-    whole = any(b.article for b in blocks)
     for article in (True, False):
         mine = [i for i, b in enumerate(blocks) if b.article == article]
         decided = [k for k, i in enumerate(mine) if first[i] is not None]

@@ -110,7 +110,7 @@ def token_counts_after_redaction(spark: SparkSession, folder: str, tokenizer: st
 def token_stream(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Where each document's ids begin in the token files of the corpus, how many, and their checksum."""
     path = shared_folder(spark)
-    definition = bpe.read_json(tokenizer_file("byte_bpe_50k.json", tokenizer))
+    definition = bpe.read_json(tokenizer_file("byte_bpe_50k.json", tokenizer), added_tokens=True)
     token_files.write_token_files(_read(spark, folder, "documents"), definition, path, END_ID)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))

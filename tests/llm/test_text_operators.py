@@ -52,10 +52,13 @@ def test_ids_offsets_and_decoding(spark, ranks, reference):
 def test_json_vocabulary_matches_the_tokenizers_library():
     path = tokenizer_path("byte_bpe_50k.json")
     full = Tokenizer.from_file(path)
-    full.encode_special_tokens = True
-    own = bpe.loaded(bpe.read_json(path))
-    for text in filter(None, ODD_TEXTS):
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == full.encode(text, add_special_tokens=False).ids
+    for added in (True, False):
+        full.encode_special_tokens = not added
+        own = bpe.loaded(bpe.read_json(path, added_tokens=added))
+        for text in [*filter(None, ODD_TEXTS), "a  <|endoftext|><|endoftext|>  b <|endoftext|", "<|endoftext|>"]:
+            ids = own.encode(text)
+            assert np.frombuffer(ids, "<u4").tolist() == full.encode(text, add_special_tokens=False).ids
+            assert own.decode(ids).decode() == text
 
 
 @pytest.mark.parametrize("values", [[], [0], [2**64 - 1, 5, 2**60, 2**60 - 1], [1] * 5000, list(range(1023)), [50256] * 1025, [7, 2**33] * 900])
@@ -210,3 +213,15 @@ def test_only_whole_names_leave_a_part_out():
 def test_pages_without_text(spark):
     df = spark.createDataFrame([(None, 1), ("", 2), ("<p", 3), ("&#x20;<!-- x", 4)], "html string, text int")
     assert [r.text for r in extract_text(df).orderBy("html").collect()] == [""] * 4
+
+
+def test_main_text_inside_a_form_and_with_many_links():
+    menu = "<ul><li><a href=x>Home</a></li><li><a href=y>All the news of the day and of the week before it, from here</a></li></ul>"
+    cited = "<p>This was found by <a href=a>the first of the two groups</a> and then by <a href=b>the second one in the north</a>, as it is told.</p>"
+    plain = re.sub("<[^>]*>", "", cited)
+    sign_up = "<form><p>Get the news of the week and all that is in it by mail, for you and for those with you.</p><input></form>"
+    assert main_text(f"<body><form>{menu}<article><p>{LONG}</p>{cited}{sign_up}</article></form>") == f"{LONG.strip()}\n{plain}"
+    assert main_text(f"<body><form>{menu}<p>{LONG * 3}</p><h1>Title</h1>{cited}</form>{sign_up}") == f"{(LONG * 3).strip()}\nTitle\n{plain}"
+    # No listed stop words: links may still make up half of a paragraph in an article.
+    other = "<p>Tämä löytyi <a href=a>ensimmäisen ryhmän kirjoituksista</a> sekä myöhemmin <a href=b>toisen ryhmän</a> arkistosta pohjoisessa.</p>"
+    assert main_text(f"<article><p>{LONG}</p>{other}</article>") == f"{LONG.strip()}\n{re.sub('<[^>]*>', '', other)}"
