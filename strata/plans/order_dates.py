@@ -28,8 +28,10 @@ def repair_dates(sales: DataFrame, last_date: dt.date = LAST_ORDER_DATE) -> Data
     Dates after ``last_date`` are errors. No line is shipped or due before it was ordered. Only lines that
     need a repair, and the lines of their orders, are shuffled; an order's dates come as counts, so even a
     huge order is small."""
-    lines = sales.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"), F.col("sls_cust_id").alias("customer_id"),
-                         *(F.when(F.col(c) <= F.lit(last_date), F.col(c)).alias(name) for name, c in DATES.items()))
+    # The dates come out of an array, so that filters on them don't derive them again from the source's numbers.
+    lines = (sales.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"), F.col("sls_cust_id").alias("customer_id"),
+                          F.inline(F.array(F.struct(*DATES.values()))))
+             .select("order_number", "product_number", "customer_id", *(F.when(F.col(c) <= F.lit(last_date), F.col(c)).alias(name) for name, c in DATES.items())))
     sound = F.coalesce((F.col("shipping_date") >= F.col("order_date")) & (F.col("due_date") >= F.col("order_date")), F.lit(False))
     faulty = lines.where(~sound)
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from strata.plans import customer_versions, order_dates, queries
+from strata.plans.silver import clean_sales
 from strata.sources.schemas import source_schema
 from tests.compare import multiset_diff
 from tests.conftest import duck_for, sf_dir
@@ -56,6 +57,12 @@ def test_dates_come_from_the_same_order(spark):
         (None, None, None, a, "own", a, "own")], key=repr)
 
 
+def test_filters_on_repaired_dates_use_derived_dates(spark):
+    sales = clean_sales(spark.createDataFrame([("S", "P", 1, 20200101, 20200102, 20200103, 1, 1, 1)], source_schema("crm_sales_details")))
+    plan = order_dates.repair_dates(sales)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "make_date" in line]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_repaired_dates_match_the_reference_sql(spark, folder):
     got = queries.repair_sales_dates(spark, sf_dir(folder)).toPandas()
