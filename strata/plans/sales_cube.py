@@ -17,9 +17,20 @@ def _grouped(level: int) -> list[str]:
 
 def _counted_once(key: list[str], count: str) -> list[F.Column]:
     """Per level, ``count`` on one row for each ``key`` and subtotal and 0 on the others, so that sums of it
-    are distinct counts. The rows hold each key once for each combination of attributes."""
-    first = [F.row_number().over(Window.partitionBy(*key, *_grouped(level)).orderBy(*ATTRIBUTES)) == 1 for level in range(8)]
-    return [F.when(F.col(key[0]).isNotNull() & one, F.col(count)).otherwise(0).alias(f"{count}_{level}") for level, one in enumerate(first)]
+    are distinct counts. The rows hold each key once for each combination of attributes.
+
+    In a key's sorted rows a subtotal begins where one of its attributes changes, if these are sorted by
+    first. So three sort orders serve all eight levels."""
+    first = {}
+    for i in range(len(ATTRIBUTES)):
+        order = ATTRIBUTES[i:] + ATTRIBUTES[:i]
+        rows = Window.partitionBy(*key).orderBy(*order)
+        begins = F.row_number().over(rows) == 1
+        first.setdefault(frozenset(), begins)
+        for n, attribute in enumerate(order, 1):
+            begins = begins | ~F.col(attribute).eqNullSafe(F.lag(attribute).over(rows))
+            first.setdefault(frozenset(order[:n]), begins)
+    return [F.when(F.col(key[0]).isNotNull() & first[frozenset(_grouped(level))], F.col(count)).otherwise(0).alias(f"{count}_{level}") for level in range(8)]
 
 
 def sales_cube(star: StarSchema) -> DataFrame:

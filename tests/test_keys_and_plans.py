@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import quantile_bounds, string_proxy, with_gapless_key, with_gapless_key_sorted
-from strata.plans import queries
+from strata.plans import queries, sales_cube
 from tests.conftest import sf_dir
 from tests.test_oracle_queries import CASES
 
@@ -92,3 +92,13 @@ def test_latest_customer_record_limits_rows_before_the_shuffle(spark):
     df = queries.silver_customers(spark, sf_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_three_sort_orders_serve_all_subtotals_of_the_cube(spark):
+    keys = [("k", "A", "x", 2020), ("k", "A", "y", 2020), ("k", "B", "x", 2021), ("l", None, None, None)]
+    rows = spark.createDataFrame(keys, "key string, country string, category string, order_year int").withColumn("n", F.lit(1))
+    marked = rows.select("*", *sales_cube._counted_once(["key"], "n"))
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 3
+    sums = marked.agg(*(F.sum(f"n_{level}") for level in range(8))).first()
+    # Kept apart: all; country and category; country and year; country; category and year; category; year; nothing.
+    assert list(sums) == [4, 4, 3, 3, 4, 3, 3, 2]
