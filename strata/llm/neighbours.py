@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by counting collisions in single-projection windows.
 
-Each vector is projected on random lines. For every line an index block keeps its rows in sorted
-order. A query opens a window around its own place on each line and widens all windows step by step;
+Each vector is projected on random lines, and an index block keeps the places of its rows on every
+line. A query opens a window around its own place on each line and widens all windows step by step;
 a row that falls into most windows is a candidate, and once enough rows are, their inner products are
 computed exactly. Largest inner product becomes smallest distance by one added coordinate that gives
 all vectors the same length.
@@ -49,7 +49,7 @@ def _pack(rows: DataFrame, blocks: int) -> DataFrame:
 
 
 class Index:
-    """Sorted projections of one block of vectors."""
+    """Projections of one block of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, length: float):
         self.ids, self.vectors, self.length = ids, vectors, length
@@ -60,37 +60,31 @@ class Index:
         apart = np.abs(places[:half] - places[half : 2 * half])
         #: Wide enough for most rows that have nothing to do with a query.
         self.width = float(np.quantile(apart, FIRST)) if half else length
-        self.order = np.argsort(places, axis=0).T.copy()
-        self.places = np.sort(places, axis=0).T.copy()
+        self.places = np.ascontiguousarray(places.T, dtype=np.float32)
+        # Reused by every query, as new arrays of this size cost more than filling them.
+        self.apart, self.inside = np.empty_like(self.places), np.empty(self.places.shape, dtype=bool)
 
     def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
         """Rows that collide with the query in most windows: ``least`` of them or more, if there are."""
         centres = (query * (self.length / np.linalg.norm(query))) @ self.lines[:-1]
         wanted, width = min(least, len(self.ids)), max(self.width, 1e-9 * self.length)
-        low, high = self._windows(centres, width)
-        counts = np.full(len(self.ids), LINES, dtype=np.uint8)
-        for line, a, b in zip(self.order, low, high):  # less is outside the first windows than inside
-            counts[line[:a]] -= 1
-            counts[line[b:]] -= 1
-        while len(found := np.flatnonzero(counts >= SHARE * LINES)) < wanted:
+        np.subtract(self.places, centres.astype(np.float32)[:, None], out=self.apart)
+        np.abs(self.apart, out=self.apart)
+        while True:
+            np.less_equal(self.apart, np.float32(width), out=self.inside)
+            found = np.flatnonzero(np.add.reduce(self.inside.view(np.uint8), axis=0, dtype=np.uint8) >= np.uint8(SHARE * LINES))
+            if len(found) >= wanted:
+                return found
             width *= WIDER
-            lows, highs = self._windows(centres, width)
-            for line, a, b, c, d in zip(self.order, lows, low, high, highs):
-                counts[line[a:b]] += 1
-                counts[line[c:d]] += 1
-            low, high = lows, highs
-        return found
-
-    def _windows(self, centres: np.ndarray, width: float) -> tuple[list[int], list[int]]:
-        """Where the windows of that half width begin and end on each line."""
-        ends = [p.searchsorted((c - width, c + width)) for p, c in zip(self.places, centres.tolist())]
-        return [int(a) for a, _ in ends], [int(b) for _, b in ends]
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the k best candidates but the query itself."""
         rows = self.candidates(query, int(CANDIDATES * len(self.ids)) + k + 1)
         rows = rows[self.ids[rows] != query_id]
         scores = self.vectors[rows] @ query
+        if len(rows) > k:
+            high = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+            rows, scores = rows[high], scores[high]
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows[best]], scores[best]
 
@@ -106,7 +100,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     count, length = rows.agg(F.count("*"), F.max(norm)).first()
     index_blocks, query_blocks = (max(1, -(-n // size)) for n, size in ((count, INDEX_BLOCK), (asked.count(), QUERY_BLOCK)))
-    packed = stored(_pack(asked, query_blocks)).select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    packed = _pack(asked, query_blocks).select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +111,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_
                     ids, scores = index.nearest(query_id, query, k)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query_id)), pa.array(ids), pa.array(scores)], names=["query_id", "vec_id", "score"])
 
-    meetings = _pack(rows, index_blocks).withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    found = meetings.repartition("block", "query_block").join(packed, "query_block").drop("block", "query_block").mapInArrow(search, "query_id long, vec_id long, score double")
+    # Both sides are dealt by the pair of blocks, so that few query blocks don't mean few tasks.
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    pair, tasks = ["block", "query_block"], index_blocks * query_blocks
+    meetings = stored(_pack(rows, index_blocks)).withColumn("query_block", every(query_blocks)).repartition(tasks, *pair)
+    packed = stored(packed).withColumn("block", every(index_blocks)).repartition(tasks, *pair)
+    found = meetings.join(packed.hint("merge"), pair).drop(*pair).mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from strata.llm import bpe, quality_rules
+from strata.llm import bpe, neighbours, quality_rules
 from strata.llm.near_duplicates import connected_components, near_duplicates
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.sharding import assign_shards
@@ -74,6 +74,14 @@ def test_nearest_neighbours(spark):
     assert found.query_id.nunique() == 30 and hits >= 0.9 * 300
 
 
+def test_one_block_of_queries_is_searched_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "INDEX_BLOCK", 50)
+    df = spark.range(400).selectExpr("id AS vec_id", "array(sin(id), cos(id), 1D) AS embedding")
+    found = nearest_neighbours(df, df.where("vec_id % 20 = 0"), 5)
+    assert "hashpartitioning(block" in found._jdf.queryExecution().optimizedPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 100
+
+
 def test_fewer_neighbours_than_asked_for(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.5, 0.0])], "vec_id long, embedding array<double>")
     assert [(r.vec_id, r.score) for r in nearest_neighbours(df, df.where("vec_id = 0"), 20).orderBy("rank").collect()] == [(1, 0.5), (2, 0.5)]
