@@ -359,6 +359,11 @@ class StarSchema:
         )
         return lines.withColumn("__w", F.lit(1).cast("long"))
 
+    def with_customer_keys(self, lines: DataFrame) -> DataFrame:
+        """``lines`` with the key of each dimension row that their customer has, or NULL."""
+        keys = self.dim_customers.select(F.col("customer_id").alias("__cid"), "customer_key")
+        return lines.join(keys, F.col("sls_cust_id") == F.col("__cid"), "left").drop("__cid")
+
     def _weighted_rows(self, lines: DataFrame, product_side: bool, customer_side: bool) -> DataFrame:
         one = F.lit(1).cast("long")
         w = one

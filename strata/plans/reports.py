@@ -260,12 +260,12 @@ def items_by_country(star: StarSchema) -> DataFrame:
 def revenue_by_country_and_category(star: StarSchema) -> DataFrame:
     """Revenue and units per (customer country, product category)."""
     lines = star.weighted_lines(product_side=False, customer_side=False)
-    per_pair = lines.groupBy("sls_prd_key", "sls_cust_id").agg(
-        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
     p = star.product_rows.select(F.col("product_number").alias("__pn"), "category")
     c = star.customer_rows.select(F.col("customer_id").alias("__cid"), "country")
-    joined = (per_pair.join(p, F.col("sls_prd_key") == F.col("__pn"), "left")
-              .join(c, F.col("sls_cust_id") == F.col("__cid"), "left"))
+    # Customers buy many products of few categories, so sums by category are what the larger join moves.
+    per_category = lines.join(p, F.col("sls_prd_key") == F.col("__pn"), "left").groupBy("category", "sls_cust_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+    joined = per_category.join(c, F.col("sls_cust_id") == F.col("__cid"), "left")
     return (joined.groupBy("country", "category")
             .agg(F.sum("revenue").alias("total_revenue"), F.sum("units").alias("total_items_sold"))
             .orderBy(F.col("total_revenue").desc_nulls_last()))
@@ -316,9 +316,7 @@ def customer_order_summary(star: StarSchema) -> DataFrame:
     per_line_group = lines.select("sls_cust_id", "sls_ord_num", "sls_order_dt",
                                   (F.col("revenue") * F.col("__w")).alias("revenue"),
                                   (F.col("units") * F.col("__w")).alias("units"))
-    c = star.dim_customers.select(F.col("customer_id").alias("__cid"), "customer_key")
-    joined = per_line_group.join(c, F.col("sls_cust_id") == F.col("__cid"), "left")
-    return joined.groupBy("customer_key").agg(
+    return star.with_customer_keys(per_line_group).groupBy("customer_key").agg(
         F.count_distinct("sls_ord_num").alias("total_orders"),
         F.sum("revenue").cast("long").alias("total_revenue"),
         F.sum("units").cast("long").alias("total_items_sold"),

@@ -194,6 +194,8 @@ def test_reports_over_stored_gold_equal_lazy_reports(spark, run_dir):
     lazy = StarSchema.from_extracts(spark, folder, AS_OF)
     for name in REPORTS:
         assert multiset(getattr(R, name)(stored)) == multiset(getattr(R, name)(lazy)), name
+    # The stored lines hold the customers' keys, so no join has to move them.
+    assert "Join" not in R.customer_order_summary(stored)._jdf.queryExecution().optimizedPlan().toString()
     assert multiset(wh.table("gold", "dim_customers")) == multiset(lazy.dim_customers)
     assert multiset(wh.table("gold", "fact_sales")) == multiset(lazy.fact_sales)
 
