@@ -46,9 +46,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their token ids. Ids that don't decode to their text fail the job."""
+    """The documents with their token ids. Ids that don't decode to their text fail the job.
+
+    The ids are stored before they are decoded: in one pass, every task would hold two Python processes
+    with a vocabulary each."""
     ranks = bpe.read_ranks(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks, decoded="decoded text")
+    decoded = bpe.decode_ids(stored(bpe.encode_texts(docs, ranks)), ranks, decoded="decoded text")
     same = F.col("decoded text") == F.coalesce("text", F.lit("")).cast("binary")
     checked = F.when(same, F.col("token_ids")).otherwise(F.raise_error(F.lit("token ids don't decode to their text")).cast("binary"))
     return decoded.withColumn("token_ids", checked).drop("decoded text")

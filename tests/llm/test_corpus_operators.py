@@ -132,3 +132,9 @@ def test_encoding_fails_on_ids_of_another_text(spark, monkeypatch):
     monkeypatch.setattr(bpe, "encode_texts", lambda df, ranks: right(df.withColumn("other", F.concat("text", F.lit("!"))), ranks, text="other").drop("other"))
     with pytest.raises(Exception, match="decode to their text"):
         corpus_pipeline.encode(spark, docs, "").collect()
+
+
+def test_a_task_that_encodes_or_decodes_has_one_python_process(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+    plan = corpus_pipeline.encode(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
