@@ -364,6 +364,10 @@ class StarSchema:
         keys = self.dim_customers.select(F.col("customer_id").alias("__cid"), "customer_key")
         return lines.join(keys, F.col("sls_cust_id") == F.col("__cid"), "left").drop("__cid")
 
+    def with_customer_multiplicity(self, ids: DataFrame) -> DataFrame:
+        """Rows of ``ids`` whose customer has dimension rows, with their number as ``__cm``."""
+        return ids.join(self.customer_multiplicity, F.col("sls_cust_id") == F.col("__cid"))
+
     def _weighted_rows(self, lines: DataFrame, product_side: bool, customer_side: bool) -> DataFrame:
         one = F.lit(1).cast("long")
         w = one

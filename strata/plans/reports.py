@@ -296,8 +296,8 @@ def sales_by_year(star: StarSchema) -> DataFrame:
     orders = sales.groupBy(F.col("order_year").alias("__y_orders")).agg(
         F.count_distinct("sls_ord_num").alias("total_orders"))
     # Distinct customer keys per year: each matched customer id brings all its dimension rows.
-    buyers = (sales.filter(F.col("sls_cust_id").isNotNull()).select("order_year", "sls_cust_id").distinct()
-              .join(star.customer_multiplicity, F.col("sls_cust_id") == F.col("__cid"))
+    ids = sales.filter(F.col("sls_cust_id").isNotNull()).select("order_year", "sls_cust_id").distinct()
+    buyers = (star.with_customer_multiplicity(ids)
               .groupBy(F.col("order_year").alias("__y_buyers")).agg(F.sum("__cm").alias("total_customers")))
     return (sums.join(orders, F.col("order_year").eqNullSafe(F.col("__y_orders")))
             .join(buyers, F.col("order_year").eqNullSafe(F.col("__y_buyers")), "left")
@@ -316,12 +316,21 @@ def customer_order_summary(star: StarSchema) -> DataFrame:
     per_line_group = lines.select("sls_cust_id", "sls_ord_num", "sls_order_dt",
                                   (F.col("revenue") * F.col("__w")).alias("revenue"),
                                   (F.col("units") * F.col("__w")).alias("units"))
-    return star.with_customer_keys(per_line_group).groupBy("customer_key").agg(
-        F.count_distinct("sls_ord_num").alias("total_orders"),
+    # A line gives one row with its order and one with its measures. The measures then shrink to a row per
+    # customer before anything is shuffled, and the many rows of a customer's orders carry nothing else.
+    measures = ("revenue", "units", "sls_order_dt")
+    split = star.with_customer_keys(per_line_group).withColumn("__measured", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        "customer_key", F.when(~F.col("__measured"), F.col("sls_ord_num")).alias("sls_ord_num"),
+        *[F.when(F.col("__measured"), F.col(c)).alias(c) for c in measures])
+    per_order = split.groupBy("customer_key", "sls_ord_num").agg(
+        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"),
+        F.min("sls_order_dt").alias("first_order_date"), F.max("sls_order_dt").alias("last_order_date"))
+    return per_order.groupBy("customer_key").agg(
+        F.count("sls_ord_num").alias("total_orders"),
         F.sum("revenue").cast("long").alias("total_revenue"),
         F.sum("units").cast("long").alias("total_items_sold"),
-        F.min("sls_order_dt").alias("first_order_date"),
-        F.max("sls_order_dt").alias("last_order_date"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
     )
 
 

@@ -196,6 +196,7 @@ def test_reports_over_stored_gold_equal_lazy_reports(spark, run_dir):
         assert multiset(getattr(R, name)(stored)) == multiset(getattr(R, name)(lazy)), name
     # The stored lines hold the customers' keys, so no join has to move them.
     assert "Join" not in R.customer_order_summary(stored)._jdf.queryExecution().optimizedPlan().toString()
+    assert "dim_customers" not in R.sales_by_year(stored)._jdf.queryExecution().optimizedPlan().toString()
     assert multiset(wh.table("gold", "dim_customers")) == multiset(lazy.dim_customers)
     assert multiset(wh.table("gold", "fact_sales")) == multiset(lazy.fact_sales)
 
@@ -219,6 +220,26 @@ def test_published_reports_follow_the_stored_fact(spark, run_dir):
     assert [r.rows for r in after] == [r.rows for r in before]
 
 
+def test_customer_summary_moves_orders_without_their_measures(spark, run_dir):
+    from strata.plans import reports as R
+    wh = Warehouse(spark, os.path.join(run_dir, "wh"), prefix="summary_")
+    raw = Extracts(spark, sf_dir("sf0.001"))
+    jobs.load_silver(spark, wh, AS_OF, bronze={n: raw[n] for n in SOURCE_TABLES})
+    jobs.build_gold(spark, wh)
+    day = dt.date(2024, 1, 1)
+    # Made-up lines: two of one order, one of another, one without an amount, two without a customer.
+    lines = [("A", 1, day, 10, 1), ("A", 1, day, 5, 2), ("B", 1, dt.date(2024, 3, 1), 7, 1), ("C", 2, None, None, 4),
+             ("A", None, day, 3, 1), ("D", None, day, 2, 1)]
+    fact = spark.createDataFrame(lines, "order_number string, customer_key long, order_date date, sales_amount long, quantity int")
+    wh.replace("gold", "fact_sales", fact.selectExpr(
+        "order_number", "1L AS product_key", "customer_key", "order_date", "order_date AS shipping_date", "order_date AS due_date",
+        "sales_amount", "quantity", "sales_amount AS price"))
+    assert all(f.endswith(".zstd.parquet") for f in wh.table("gold", "fact_sales").inputFiles())
+    summary = R.customer_order_summary(jobs.StoredStar(spark, wh))
+    assert {tuple(r) for r in summary.collect()} == {
+        (1, 2, 22, 4, day, dt.date(2024, 3, 1)), (2, 1, None, 4, None, None), (None, 2, 5, 2, day, day)}
+
+
 def test_group_totals_add_up(spark):
     from strata.plans import queries
     folder = sf_dir("sf0.01")
